@@ -34,9 +34,9 @@ def school_holiday_share(spark: SparkSession, periods: DataFrame, start, end) ->
 
 def attach_holiday_share(df: DataFrame, periods: DataFrame, col: str = "pct_vac") -> DataFrame:
     """Add the holiday share of each row's ds (0 beyond the calendar)."""
-    share = holiday_share_by_day(periods).withColumnRenamed("pct_vac", "_share")
+    share = holiday_share_by_day(periods).withColumnRenamed("pct_vac", "_day_share")
     return (df.join(share, "ds", "left")
-            .withColumn(col, F.coalesce("_share", F.lit(0.0))).drop("_share"))
+            .withColumn(col, F.coalesce("_day_share", F.lit(0.0))).drop("_day_share"))
 
 
 def calendar_coverage(last_days: DataFrame, periods: DataFrame, horizon: int = 30) -> DataFrame:
