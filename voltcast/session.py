@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "voltcast", master: str | None = None,
@@ -63,3 +63,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def new_run_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name for one run of a job that writes tables."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a reused intermediate in the shared checkpoint folder.
+
+    A reliable checkpoint survives the loss of executors (unlike a local one) and keeps
+    later plans from recomputing a long lineage once per use.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
