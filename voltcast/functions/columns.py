@@ -94,5 +94,38 @@ def week_monday(ds) -> Column:
     return F.date_trunc("week", col(ds)).cast("date")
 
 
+def _two_product(a: Column, b: float) -> tuple[Column, Column]:
+    """a * b as an unevaluated sum hi + lo, exactly (Dekker's product, no fused multiply)."""
+    split = 134217729.0
+    hi = a * b
+    ca = a * split
+    a_hi = ca - (ca - a)
+    a_lo = a - a_hi
+    cb = b * split
+    b_hi = cb - (cb - b)
+    b_lo = b - b_hi
+    lo = ((a_hi * b_hi - hi) + a_hi * b_lo + a_lo * b_hi) + a_lo * b_lo
+    return hi, lo
+
+
 def round_half_even(x, places: int) -> Column:
-    return F.bround(col(x), places)
+    """Round the exact binary value of a double to ``places`` decimals, ties to even.
+
+    ``bround`` rounds the shortest decimal text of a double, so 2.675 (stored as
+    2.67499999...) would become 2.68; this rounds the stored value as IEEE arithmetic
+    defines it, giving 2.67. x * 10^places is formed exactly as hi + lo, and the
+    fraction is compared with one half without rounding error.
+    """
+    x = col(x)
+    scale = float(10 ** places)
+    a = F.abs(x)
+    hi, lo = _two_product(a, scale)
+    fl = F.floor(hi).cast("double")
+    frac = hi - fl
+    up = (frac > 0.5) | ((frac == 0.5) & (lo > 0))
+    tie = (frac == 0.5) & (lo == 0)
+    odd = F.pmod(fl, F.lit(2.0)) == 1.0
+    n = F.when(up | (tie & odd), fl + 1.0).otherwise(fl)
+    mag = n / scale
+    res = F.when(x < 0, -mag).otherwise(mag)
+    return F.when(F.isnan(x) | F.abs(x).isin(float("inf")), x).otherwise(res)

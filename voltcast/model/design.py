@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltcast.functions.columns import round_half_even
+
 from voltcast.operators.calendar import HOLIDAY_NAMES, public_holidays
 from voltcast.profiles import ALL_REGRESSORS, Profile, resolve
 
@@ -99,7 +101,7 @@ def changepoints(train: DataFrame, n_changepoints: int = N_CHANGEPOINTS,
         "_s", F.least(F.lit(n_changepoints), F.col("_h") - 1))
     pos = spans.where(F.col("_s") >= 1).select(
         *keys, "_h", "_s", F.explode(F.sequence(F.lit(1), F.col("_s"))).alias("cp_no"))
-    pos = pos.withColumn("row_no", F.bround(
+    pos = pos.withColumn("row_no", round_half_even(
         F.col("cp_no") * (F.col("_h") - 1) / F.col("_s"), 0).cast("int"))
     span_days = F.datediff("_last", "_first")
     return (pos.join(rows, keys + ["row_no"])

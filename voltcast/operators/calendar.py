@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcast.functions.columns import as_date
+from voltcast.functions.columns import round_half_even
 
 
 def holiday_share_by_day(periods: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def holiday_share_by_day(periods: DataFrame) -> DataFrame:
     """
     days = periods.select(F.explode(F.sequence("period_start", "period_end")).alias("ds"),
                           "weight")
-    return days.groupBy("ds").agg(F.bround(F.sum("weight"), 4).alias("pct_vac"))
+    return days.groupBy("ds").agg(round_half_even(F.sum("weight"), 4).alias("pct_vac"))
 
 
 def date_range(spark: SparkSession, start, end, col: str = "ds") -> DataFrame:
