@@ -94,6 +94,17 @@ def week_monday(ds) -> Column:
     return F.date_trunc("week", col(ds)).cast("date")
 
 
+def rounded_mean(x, places: int) -> Column:
+    """Mean of a double column, summed exactly in DECIMAL(18, 9) and rounded half to even.
+
+    A floating-point sum depends on the order rows arrive in, so a mean rounded
+    afterwards could flip at a tie from one run to the next. Nine decimals of each value
+    are summed exactly and the decimal mean is rounded, ties to even, so the result does
+    not depend on partitioning.
+    """
+    return F.bround(F.avg(col(x).cast("decimal(18,9)")), places).cast("double")
+
+
 def _two_product(a: Column, b: float) -> tuple[Column, Column]:
     """a * b as an unevaluated sum hi + lo, exactly (Dekker's product, no fused multiply)."""
     split = 134217729.0

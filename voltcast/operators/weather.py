@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltcast.functions.columns import SUMMER_MONTHS, as_date, null_if_nan
-from voltcast.functions.columns import round_half_even
+from voltcast.functions.columns import rounded_mean
 
 TEMPS = ("temp", "temp_min", "temp_max")
 # Plausible range of daily temperatures in degrees C.
@@ -211,5 +211,5 @@ def weather_forecast_error(outlook_log: DataFrame, observed: DataFrame) -> DataF
     return (log.where(F.col("ds") > F.col("run_date")).join(obs, ["area", "ds"])
             .where(F.col("temp").isNotNull() & F.col("_obs").isNotNull())
             .groupBy("area", "run_date")
-            .agg(round_half_even(F.avg(F.abs(F.col("temp") - F.col("_obs"))), 1).alias("temp_mae"),
+            .agg(rounded_mean(F.abs(F.col("temp") - F.col("_obs")), 1).alias("temp_mae"),
                  F.count(F.lit(1)).alias("n_days")))
