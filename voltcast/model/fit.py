@@ -68,6 +68,12 @@ def _group_fitter(keys: list[str]):
     return fit_group
 
 
+def fit_partitions(spark: SparkSession) -> int:
+    """Partitions for grouped fits: at least two per core, or the shuffle setting."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(2 * spark.sparkContext.defaultParallelism, configured)
+
+
 def fit_models(spark: SparkSession, train: DataFrame, profiles: Iterable = ("7j", "30j"),
                keys: list[str] | None = None, conditional_weekly: bool = False) -> DataFrame:
     """Fit one model per key (series and profile, plus any extra key such as a fold).
@@ -86,8 +92,11 @@ def fit_models(spark: SparkSession, train: DataFrame, profiles: Iterable = ("7j"
     grouped = rows.select(*keys, (F.col("y") / F.col("y_scale")).alias("ys"), "x",
                           F.size("cp_t").alias("n_cp"), "cp_prior", "yearly_order",
                           "conditional_weekly", "regressors", "reg_priors")
-    fitted = grouped.groupBy(*keys).applyInPandas(_group_fitter(keys),
-                                                  _fit_schema(keys, key_types))
+    # Fits are CPU-bound while their input is small, so adaptive execution would pack
+    # all keys into one task; an explicit partition count keeps them spread over the
+    # cluster, and the grouping reuses this hash partitioning without a second shuffle.
+    fitted = (grouped.repartition(fit_partitions(spark), *keys).groupBy(*keys)
+              .applyInPandas(_group_fitter(keys), _fit_schema(keys, key_types)))
     return params.join(fitted, keys).join(F.broadcast(settings.select(
         "profile", "horizon", "conditional_weekly")), "profile")
 

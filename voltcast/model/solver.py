@@ -2,8 +2,8 @@
 
 Minimises ``RSS / (2 s^2) + n ln s + 2 s^2 + sum(prec_j w_j^2) / 2 + sum(l1_j |w_j|)`` over
 the coefficients ``w`` and the noise scale ``s``. For fixed ``s`` the Gaussian block is
-eliminated exactly and the small lasso in the trend changes is solved by coordinate
-descent; ``s`` then has the closed form ``s^2 = (sqrt(n^2 + 16 RSS) - n) / 8``.
+eliminated exactly and the small lasso in the trend changes is solved by feature-sign
+search; ``s`` then has the closed form ``s^2 = (sqrt(n^2 + 16 RSS) - n) / 8``.
 """
 
 from __future__ import annotations
@@ -13,30 +13,74 @@ import numpy as np
 SIGMA_FLOOR = 1e-6
 
 
-def _soft(x: float, lam: float) -> float:
-    if x > lam:
-        return x - lam
-    if x < -lam:
-        return x + lam
-    return 0.0
+def _objective_l1(Q: np.ndarray, c: np.ndarray, lam: np.ndarray, z: np.ndarray) -> float:
+    return 0.5 * float(z @ Q @ z) - float(c @ z) + float(lam @ np.abs(z))
 
 
-def _lasso_cd(Q: np.ndarray, c: np.ndarray, lam: np.ndarray, z: np.ndarray,
-              tol: float = 1e-10, max_sweeps: int = 500) -> np.ndarray:
-    """argmin 0.5 z'Qz - c'z + sum(lam |z|) by cyclic coordinate descent."""
+def _lasso(Q: np.ndarray, c: np.ndarray, lam: np.ndarray, z: np.ndarray,
+           tol: float = 1e-12, max_steps: int = 1000) -> np.ndarray:
+    """argmin 0.5 z'Qz - c'z + sum(lam |z|) for positive definite Q, by feature-sign search.
+
+    On a guessed sign pattern the problem is a linear solve; a step towards that
+    solution stops where a coefficient would change sign (it leaves the active set),
+    and a zero coefficient whose gradient exceeds its penalty joins it. The objective
+    falls at every step, so the search ends after finitely many steps at the exact
+    optimum, whatever the conditioning of Q (coordinate descent crawls when the trend
+    hinges are nearly collinear).
+    """
     p = len(c)
     if p == 0:
         return z
-    diag = np.maximum(np.diag(Q).copy(), 1e-12)
-    for _ in range(max_sweeps):
-        delta = 0.0
-        for j in range(p):
-            r = c[j] - Q[j] @ z + diag[j] * z[j]
-            new = _soft(r, lam[j]) / diag[j]
-            delta = max(delta, abs(new - z[j]))
-            z[j] = new
-        if delta < tol:
-            break
+    z = z.copy()
+    for _ in range(max_steps):
+        grad = Q @ z - c
+        zero = z == 0
+        viol = np.where(zero, np.abs(grad) - lam, -np.inf)
+        active = ~zero
+        # Optimality of the nonzero coefficients on their current signs.
+        on_signs = (not active.any()
+                    or np.max(np.abs(grad[active] + lam[active] * np.sign(z[active])))
+                    <= tol * max(1.0, float(np.max(np.abs(c)))))
+        if on_signs:
+            j = int(np.argmax(viol))
+            if viol[j] <= tol * max(1.0, float(lam[j])):
+                return z
+            active = active.copy()
+            active[j] = True
+            theta = np.sign(z)
+            theta[j] = -np.sign(grad[j])
+        else:
+            theta = np.sign(z)
+        idx = np.flatnonzero(active)
+        target = np.zeros(p)
+        try:
+            target[idx] = np.linalg.solve(Q[np.ix_(idx, idx)], c[idx] - lam[idx] * theta[idx])
+        except np.linalg.LinAlgError:
+            target[idx] = np.linalg.lstsq(Q[np.ix_(idx, idx)], c[idx] - lam[idx] * theta[idx],
+                                          rcond=None)[0]
+        # Candidate points: the target and every point where a coefficient crosses zero.
+        best, best_obj = target, None
+        if np.all(np.sign(target[idx]) == theta[idx]):
+            best_obj = _objective_l1(Q, c, lam, target)
+        else:
+            d = target - z
+            for k in idx:
+                if d[k] != 0 and z[k] != 0 and np.sign(target[k]) != np.sign(z[k]):
+                    step = -z[k] / d[k]
+                    if 0 < step < 1:
+                        cand = z + step * d
+                        cand[k] = 0.0
+                        obj = _objective_l1(Q, c, lam, cand)
+                        if best_obj is None or obj < best_obj:
+                            best, best_obj = cand, obj
+            t_obj = _objective_l1(Q, c, lam, target)
+            if best_obj is None or t_obj < best_obj:
+                best, best_obj = target, t_obj
+        best = best.copy()
+        best[np.abs(best) < 1e-15] = 0.0
+        if np.array_equal(best, z):
+            return z
+        z = best
     return z
 
 
@@ -66,7 +110,7 @@ def map_fit(X: np.ndarray, y: np.ndarray, prec: np.ndarray, l1: np.ndarray,
             Agg_inv_Ags = np.linalg.lstsq(Agg, Ags, rcond=None)[0]
         Q = A[np.ix_(sparse, sparse)] - Ags.T @ Agg_inv_Ags
         c = b[sparse] - Ags.T @ Agg_inv_b
-        z = _lasso_cd(Q, c, l1[sparse], w[sparse].copy())
+        z = _lasso(Q, c, l1[sparse], w[sparse].copy())
         w_new = np.empty(p)
         w_new[sparse] = z
         w_new[gauss] = Agg_inv_b - Agg_inv_Ags @ z
