@@ -13,6 +13,7 @@ from voltcast.operators.features import training_rows as select_training_rows
 from voltcast.operators.readings import daily_load_from_readings, series_areas
 from voltcast.operators.vintages import read_forecast_vintages
 from voltcast.operators.weather import blend_station_weather
+from voltcast.session import cut_lineage
 from voltcast.sources.tables import Tables
 
 # Default "today" of the feature and model jobs: the day after the stored history ends.
@@ -25,8 +26,13 @@ def tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def actuals(t: Tables) -> DataFrame:
-    """Complete daily load from the meter feed."""
-    return daily_load_from_readings(t.load_readings)
+    """Complete daily load from the meter feed, computed once per job.
+
+    Jobs use the daily actuals in several branches with different filters, which keeps
+    Spark from reusing one scan of the feed; the daily table is 1/96 of the feed, so it
+    is materialised in the shared checkpoint folder and every branch reads that.
+    """
+    return cut_lineage(daily_load_from_readings(t.load_readings))
 
 
 def vintages(t: Tables) -> DataFrame:
