@@ -117,10 +117,14 @@ def quality_report(obs: DataFrame, cols: Sequence[str] = TEMPS, lo: float = TEMP
 
 
 def assert_quality(report: DataFrame) -> DataFrame:
-    """Fail the job when any row of a quality report is not ok; otherwise pass it through."""
+    """Fail the job when any row of a quality report is not ok; otherwise pass it through.
+
+    The check is a filter, so the optimizer cannot prune it away as it would an unused
+    column.
+    """
     failing = F.when(~F.col("ok"), F.raise_error(F.concat(
         F.lit("weather quality check failed: "), F.to_json(F.struct(*report.columns)))))
-    return report.withColumn("_check", failing).drop("_check")
+    return report.where(failing.isNull())
 
 
 def station_day_of_year_mean(obs: DataFrame) -> DataFrame:
