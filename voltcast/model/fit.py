@@ -81,6 +81,7 @@ def fit_models(spark: SparkSession, train: DataFrame, profiles: Iterable = ("7j"
     Returns one row per key with the training span, target scale, changepoint times,
     regressor scaling, term names, coefficients, noise scale and solver status. A
     key's rows are one series' training days, so each task holds a bounded history.
+    The result is materialised in the shared checkpoint folder.
     """
     keys = list(keys or design.KEYS)
     profiles = list(profiles)
@@ -97,8 +98,10 @@ def fit_models(spark: SparkSession, train: DataFrame, profiles: Iterable = ("7j"
     # cluster, and the grouping reuses this hash partitioning without a second shuffle.
     fitted = (grouped.repartition(fit_partitions(spark), *keys).groupBy(*keys)
               .applyInPandas(_group_fitter(keys), _fit_schema(keys, key_types)))
-    return params.join(fitted, keys).join(F.broadcast(settings.select(
-        "profile", "horizon", "conditional_weekly")), "profile")
+    # Fitted models are read by several later steps (future dates, prediction, model
+    # tables); they are materialised once so the fits never run twice.
+    return cut_lineage(params.join(fitted, keys).join(F.broadcast(settings.select(
+        "profile", "horizon", "conditional_weekly")), "profile"))
 
 
 def predict(spark: SparkSession, models: DataFrame, rows: DataFrame,

@@ -31,7 +31,7 @@ from voltcast.plans.common import TRAIN_START, blended_weather, series_area, tab
 from voltcast.plans.ingest import merged_daily_store, refreshed_store
 from voltcast.plans.monitoring import PUBLISHED, latest_published
 from voltcast.plans.weather import OUTLOOK_COLUMNS, outlook_for_run
-from voltcast.session import new_run_path
+from voltcast.session import cut_lineage, new_run_path
 from voltcast.sources.store import replace_partitions, write_snapshot
 
 PROFILES = ("7j", "30j")
@@ -84,8 +84,8 @@ def retrain_cycle(spark: SparkSession, data_dir: str, as_of=HOLDOUT_AS_OF, dry_r
     """
     t = tables(spark, data_dir)
     root = _local_root(spark, "retrain", root)
-    scores = holdout_scores(spark, t, as_of, weeks)
-    gates = retrain_gates(t, scores)
+    scores = cut_lineage(holdout_scores(spark, t, as_of, weeks))
+    gates = cut_lineage(retrain_gates(t, scores))
     decisions = lc.joint_decision(scores.select("series_id"), gates, dry_run)
     promoted = decisions.where(F.col("outcome") == "promoted").select("series_id")
     models = refit_all_data(spark, t, promoted, as_of)

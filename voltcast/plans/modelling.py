@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from voltcast.functions.columns import as_date
 from voltcast.model import design
-from voltcast.model.fit import fit_models, future_frame, predict
+from voltcast.model.fit import days_after, fit_models, future_frame, predict
+from voltcast.operators.features import training_rows as select_training_rows
+from voltcast.session import cut_lineage
 from voltcast.plans.common import MODEL_AS_OF, TRAIN_START, feature_frame, tables, training
 from voltcast.profiles import ALL_REGRESSORS
 
@@ -31,16 +33,23 @@ def regressor_scaling(spark: SparkSession, data_dir: str, as_of=MODEL_AS_OF) ->
 
 def fitted_models(spark: SparkSession, data_dir: str, as_of=MODEL_AS_OF, start=TRAIN_START,
                   end=None, profiles=PROFILES, conditional_weekly: bool = False):
+    """Feature frame, training rows and fitted models of every series and profile.
+
+    The feature frame is built once and materialised: the training rows are a slice of
+    it, and prediction reads its future rows.
+    """
     t = tables(spark, data_dir)
-    train = training(t, as_of, start, end, profiles).drop("area")
+    feats = cut_lineage(feature_frame(t, as_of, profiles))
+    end = days_after(as_of, -1) if end is None else end
+    train = select_training_rows(feats, start, end).drop("area")
     models = fit_models(spark, train, profiles, conditional_weekly=conditional_weekly)
-    return t, train, models
+    return t, train, models, feats
 
 
 def fit_forecast_models(spark: SparkSession, data_dir: str, as_of=MODEL_AS_OF,
                         profiles=PROFILES) -> DataFrame:
     """One fitted model row per series and profile (MAP estimate on its training rows)."""
-    _, _, models = fitted_models(spark, data_dir, as_of, profiles=profiles)
+    _, _, models, _ = fitted_models(spark, data_dir, as_of, profiles=profiles)
     return models
 
 
@@ -48,17 +57,18 @@ def future_frame_job(spark: SparkSession, data_dir: str, as_of=MODEL_AS_OF,
                      profiles=PROFILES) -> DataFrame:
     """Training days plus the horizon after as_of, with forward-filled features."""
     t = tables(spark, data_dir)
-    train = training(t, as_of, profiles=profiles).drop("area")
+    feats = cut_lineage(feature_frame(t, as_of, profiles))
+    train = select_training_rows(feats, TRAIN_START, days_after(as_of, -1)).drop("area")
     spans = design.model_params(train, profiles).join(
         F.broadcast(design.profile_table(spark, profiles).select("profile", "horizon")), "profile")
-    return future_frame(train, spans, feature_frame(t, as_of, profiles), as_of)
+    return future_frame(train, spans, feats, as_of)
 
 
 def predictions(spark: SparkSession, data_dir: str, as_of=MODEL_AS_OF, profiles=PROFILES,
                 conditional_weekly: bool = False) -> DataFrame:
-    t, train, models = fitted_models(spark, data_dir, as_of, profiles=profiles,
-                                     conditional_weekly=conditional_weekly)
-    frame = future_frame(train, models, feature_frame(t, as_of, profiles), as_of)
+    _, train, models, feats = fitted_models(spark, data_dir, as_of, profiles=profiles,
+                                            conditional_weekly=conditional_weekly)
+    frame = future_frame(train, models, feats, as_of)
     return predict(spark, models, frame, profiles, conditional_weekly=conditional_weekly)
 
 
