@@ -44,12 +44,12 @@ def calendar_coverage(last_days: DataFrame, periods: DataFrame, horizon: int = 3
     """Flag series whose horizon runs past the calendar's last day (a warning only).
 
     ``last_days`` holds one ``(series_id, last_day)`` row per series. The calendar end
-    is a single aggregate row, so attaching it to every series is a broadcast of one row.
+    is one value for all series, attached as a scalar subquery.
     """
-    end = periods.agg(F.max("period_end").alias("calendar_end"))
-    return (last_days.join(F.broadcast(end), how="cross")
-            .select("series_id", "last_day",
-                    F.date_add("last_day", horizon).alias("needed_until"), "calendar_end")
+    end = periods.select(F.max("period_end")).scalar()
+    return (last_days.select("series_id", "last_day",
+                             F.date_add("last_day", horizon).alias("needed_until"),
+                             end.alias("calendar_end"))
             .withColumn("overrun", F.col("needed_until") > F.col("calendar_end")))
 
 
