@@ -8,7 +8,7 @@ Spark can combine partial aggregates before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltcast.functions.columns import null_if_nan
@@ -19,6 +19,30 @@ STEP_HOURS = 0.25
 MIN_READINGS = 90
 
 
+def _current_readings(readings: DataFrame) -> DataFrame:
+    """The current reading of every (series_id, ds), with its local ``day`` kept.
+
+    Rows are shuffled once by (series_id, day) and ranked within each interval by
+    arrival, then value presence, then value (then area, for a total order). A day of
+    one series holds about a hundred rows, so no partition can be skewed by a hot
+    series or area, and the daily aggregation that follows reuses this partitioning
+    without a second shuffle. Ranking needs one sort; a max over a struct would be
+    a sort-based aggregation that sorts the whole feed before and after the shuffle,
+    to save only the few duplicate rows.
+    """
+    y = null_if_nan("y")
+    rows = readings.select("series_id", "ds", "area", y.alias("y"), "received_at",
+                           F.to_date("ds").alias("day"))
+    interval = ["series_id", "day", "ds"]
+    rank = Window.partitionBy(*interval).orderBy(
+        F.col("received_at").desc(), F.col("y").isNotNull().desc(), F.col("y").desc(),
+        F.col("area").desc())
+    return (rows.repartition("series_id", "day")
+            .withColumn("_rank", F.row_number().over(rank))
+            .withColumn("n_versions", F.count(F.lit(1)).over(Window.partitionBy(*interval)))
+            .where(F.col("_rank") == 1).drop("_rank"))
+
+
 def dedupe_readings(readings: DataFrame) -> DataFrame:
     """One current reading per (series_id, ds).
 
@@ -26,26 +50,24 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     a null ``y`` loses to any number. A correction therefore replaces the earlier
     value even when the correction itself is null. ``n_versions`` counts input rows.
     """
-    y = null_if_nan("y")
-    best = F.max(F.struct(F.col("received_at").alias("r"), y.isNotNull().alias("has_y"),
-                          y.alias("y"), F.col("area").alias("area")))
-    return (readings.groupBy("series_id", "ds")
-            .agg(best.alias("k"), F.count(F.lit(1)).alias("n_versions"))
-            .select("series_id", "ds", F.col("k.area").alias("area"), F.col("k.y").alias("y"),
-                    F.col("k.r").alias("received_at"), "n_versions"))
+    return _current_readings(readings).select("series_id", "ds", "area", "y", "received_at",
+                                              "n_versions")
 
 
 def resample_daily(readings: DataFrame, keys=("series_id",), min_count: int = MIN_READINGS,
-                   step_hours: float = STEP_HOURS) -> DataFrame:
+                   step_hours: float = STEP_HOURS, day: str | None = None) -> DataFrame:
     """Aggregate non-null readings to local days and keep complete days.
 
     ``y`` is the mean MW, ``total_gwh`` the energy sum * step / 1000 (not scaled up for
     missing readings), ``n_readings`` the count; days with fewer than ``min_count``
-    readings are dropped (clock-change days with 92 or 100 readings pass).
+    readings are dropped (clock-change days with 92 or 100 readings pass). ``day``
+    names an existing day column to group by (so an existing partitioning by it is
+    reused); by default the day is taken from ``ds``.
     """
     keys = list(keys)
+    day_col = F.col(day).alias("ds") if day else F.to_date("ds").alias("ds")
     return (readings.where(F.col("y").isNotNull() & ~F.isnan("y"))
-            .groupBy(*keys, F.to_date("ds").alias("ds"))
+            .groupBy(*keys, day_col)
             .agg(F.avg("y").alias("y"), (F.sum("y") * step_hours / 1000.0).alias("total_gwh"),
                  F.count("y").alias("n_readings"))
             .where(F.col("n_readings") >= min_count))
@@ -53,7 +75,7 @@ def resample_daily(readings: DataFrame, keys=("series_id",), min_count: int = MI
 
 def daily_load_from_readings(readings: DataFrame, min_count: int = MIN_READINGS) -> DataFrame:
     """The meter feed as complete daily load: dedupe, then aggregate to local days."""
-    return resample_daily(dedupe_readings(readings), min_count=min_count).select(
+    return resample_daily(_current_readings(readings), min_count=min_count, day="day").select(
         "series_id", "ds", "y", "total_gwh", "n_readings")
 
 
