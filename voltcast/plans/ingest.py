@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltcast.functions.columns import as_date, utc_offset
@@ -97,13 +97,22 @@ def upsert_daily_load(spark: SparkSession, data_dir: str, store_root: str | None
 
 
 def new_readings(t) -> DataFrame:
-    """All sources, one reading per (series_id, ds): api over feed over report, then larger y."""
+    """All sources, one reading per (series_id, ds): api over feed over report, then larger y.
+
+    Like the feed dedupe, rows are shuffled once by (series_id, local day) and ranked
+    per interval; the local ``day`` is kept so the daily aggregation reuses the
+    partitioning.
+    """
     prio = F.lit(None).cast("int")
     for name, rank in SOURCE_PRIORITY.items():
         prio = F.when(F.col("source") == name, F.lit(rank)).otherwise(prio)
-    return (combined_readings(t).withColumn("_p", prio)
-            .groupBy("series_id", "ds").agg(F.max(F.struct("_p", "y")).alias("k"))
-            .select("series_id", "ds", F.col("k.y").alias("y")))
+    rank = Window.partitionBy("series_id", "day", "ds").orderBy(F.col("_p").desc(),
+                                                                F.col("y").desc())
+    return (combined_readings(t).select("series_id", "ds", "y", prio.alias("_p"),
+                                        F.to_date("ds").alias("day"))
+            .repartition("series_id", "day")
+            .withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") == 1)
+            .select("series_id", "ds", "y", "day"))
 
 
 def refreshed_store(t, as_of) -> DataFrame:
@@ -111,7 +120,7 @@ def refreshed_store(t, as_of) -> DataFrame:
     yesterday = as_of - dt.timedelta(days=1)
     stored = t.daily_load.select("series_id", "ds", "y", "total_gwh")
     last = stored.groupBy("series_id").agg(F.max("ds").alias("_last"))
-    daily = resample_daily(new_readings(t)).where(F.col("ds") <= yesterday).select(
+    daily = resample_daily(new_readings(t), day="day").where(F.col("ds") <= yesterday).select(
         "series_id", "ds", "y", "total_gwh")
     # Series absent from the store: bootstrap, with gaps between first and last day filled.
     boot = fill_daily_gaps(daily.join(last, "series_id", "left_anti")).select(
