@@ -104,14 +104,16 @@ def latest_run_on_or_before(outlook_log: DataFrame, as_of, keys=("area",)) -> Da
 def append_future_rows(history: DataFrame, outlook_log: DataFrame, as_of) -> DataFrame:
     """History before ``as_of`` plus the newest outlook's days as future rows with null y.
 
-    Where history and outlook share a day, history wins. ``is_future`` marks outlook rows.
+    The outlook is the log's latest run issued on or before ``as_of`` (one run for all
+    areas); each series takes that run's days for its area. Where history and outlook
+    share a day, history wins. ``is_future`` marks outlook rows.
     """
     as_of = as_date(as_of)
     hist = (history.where(F.col("ds") < as_of)
             .select("series_id", "area", "ds", "y", *TEMPS)
             .withColumn("is_future", F.lit(False)))
     series = hist.select("series_id", "area").distinct()
-    run = latest_run_on_or_before(outlook_log, as_of).select("area", "ds", *TEMPS)
+    run = latest_run_on_or_before(outlook_log, as_of, keys=()).select("area", "ds", *TEMPS)
     future = (series.join(run, "area")
               .join(hist.select("series_id", "ds"), ["series_id", "ds"], "left_anti")
               .select("series_id", "area", "ds", F.lit(None).cast("double").alias("y"), *TEMPS,
