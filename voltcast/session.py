@@ -16,7 +16,9 @@ def build_session(app_name: str = "voltcast", master: str | None = None,
     Session time zone is UTC so that instants format identically everywhere; local
     wall-clock times are carried as TIMESTAMP_NTZ. Adaptive execution is on so that
     small dimension sides are broadcast only after their runtime size is known and
-    skewed shuffle partitions are split.
+    skewed shuffle partitions are split. Checkpoints that cut lineage inside a job are
+    removed once nothing refers to them, so a long-lived session does not fill the
+    shared checkpoint folder.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +31,7 @@ def build_session(app_name: str = "voltcast", master: str | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
