@@ -65,10 +65,15 @@ def future_frame_job(spark: SparkSession, data_dir: str, as_of=MODEL_AS_OF,
 
 
 def predictions(spark: SparkSession, data_dir: str, as_of=MODEL_AS_OF, profiles=PROFILES,
-                conditional_weekly: bool = False) -> DataFrame:
+                conditional_weekly: bool = False, after: DataFrame | None = None) -> DataFrame:
+    """Predictions on every future-frame row; with ``after`` (series_id, _last_known),
+    only on each series' days after its last known load, filtered before predicting."""
     _, train, models, feats = fitted_models(spark, data_dir, as_of, profiles=profiles,
                                             conditional_weekly=conditional_weekly)
     frame = future_frame(train, models, feats, as_of)
+    if after is not None:
+        frame = (frame.join(after, "series_id").where(F.col("ds") > F.col("_last_known"))
+                 .drop("_last_known"))
     return predict(spark, models, frame, profiles, conditional_weekly=conditional_weekly)
 
 
@@ -93,9 +98,8 @@ def forecast_series(spark: SparkSession, data_dir: str, as_of=MODEL_AS_OF,
     last = (t.daily_load.where(F.col("y").isNotNull())
             .where(F.col("ds") < F.lit(as_date(as_of)))
             .groupBy("series_id").agg(F.max("ds").alias("_last_known")))
-    return (predictions(spark, data_dir, as_of, profiles).join(last, "series_id")
-            .where(F.col("ds") > F.col("_last_known"))
-            .select("series_id", "profile", "ds", "yhat", "yhat_lower", "yhat_upper"))
+    return predictions(spark, data_dir, as_of, profiles, after=last).select(
+        "series_id", "profile", "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
 def conditional_seasonality(spark: SparkSession, data_dir: str, as_of=MODEL_AS_OF,
@@ -104,9 +108,9 @@ def conditional_seasonality(spark: SparkSession, data_dir: str, as_of=MODEL_AS_O
     t = tables(spark, data_dir)
     last = (t.daily_load.where(F.col("y").isNotNull()).groupBy("series_id")
             .agg(F.max("ds").alias("_last_known")))
-    return (predictions(spark, data_dir, as_of, profiles, conditional_weekly=True)
-            .join(last, "series_id").where(F.col("ds") > F.col("_last_known"))
-            .select("series_id", "profile", "ds", "yhat", "yhat_lower", "yhat_upper"))
+    return predictions(spark, data_dir, as_of, profiles, conditional_weekly=True,
+                       after=last).select(
+        "series_id", "profile", "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
 __all__ = ["ALL_REGRESSORS"]
