@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-import tempfile
 
 import duckdb
 import pandas as pd
@@ -26,10 +25,6 @@ def data_dir(scale: str = "sf0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("voltcast-tests", master="local[4]", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="voltcast-test-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

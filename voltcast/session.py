@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 import uuid
@@ -40,17 +41,24 @@ def build_session(app_name: str = "voltcast", master: str | None = None,
     return spark
 
 
+@functools.cache
+def _private_dir() -> str:
+    return tempfile.mkdtemp(prefix="voltcast-")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must name shared storage; jobs write their snapshots,
-    logs and stream checkpoints below it. Only when it is unset (a local session) is
-    a fresh private folder created and registered.
+    logs and stream checkpoints below it. Only a local session may leave it unset; it
+    then gets one private folder for the life of the process.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = tempfile.mkdtemp(prefix="voltcast-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        path = _private_dir()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
