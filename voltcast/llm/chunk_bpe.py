@@ -2,17 +2,19 @@
 
 A rolling hash cuts each text where its last 16 bytes say so, hence a passage that many
 documents share is cut alike in all of them. A chunk is encoded once for all documents
-of a task. A cut can fall inside a word, so the text around each join is taken back to
+of a worker. A cut can fall inside a word, so the text around each join is taken back to
 the nearest white space on both sides and encoded again. The tokenizer drops white space
 and never merges across it, so the ids then agree exactly with those of the whole text.
 
-Chunks are shared within a task. Moving them between tasks would ship the whole corpus
-twice to save the encoding of its few repeated parts.
+Chunks are shared within a Python worker. Moving them between executors would ship the
+whole corpus twice to save the encoding of its few repeated parts.
 """
 
 from __future__ import annotations
 
+import functools
 import os
+import re
 import struct
 from collections.abc import Iterator
 
@@ -26,11 +28,12 @@ from voltcast.llm.tables import ASCII_SPACE, read_text_table
 
 WINDOW = 16
 CHUNK_BYTES = 1024
-# Memory of a task's dictionaries: they start anew beyond these sizes.
-MAX_WORDS = 400_000
-MAX_CHUNK_STORE = 64 << 20
+# Memory of a worker's dictionaries: the older half goes when the newer one is full.
+MAX_WORDS = 150_000
+MAX_CHUNK_STORE = 8 << 20
 _LONG_WORD = 64
-_OUT_ROWS = 500
+_OUT_ROWS = 200
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 
 
 def chunk_cuts(data: np.ndarray) -> np.ndarray:
@@ -45,6 +48,56 @@ def chunk_cuts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(h >> np.uint32(8) & np.uint32(CHUNK_BYTES - 1) == 0) + 1
 
 
+class WordIds(dict):
+    """Packed token ids by word, encoded when first asked for.
+
+    Most words are letters with some punctuation behind them. Where the tokenizer treats
+    letters one by one and splits before punctuation, those go straight to its merge
+    model; all others go through the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.model, self.older = tokenizer, tokenizer.model, {}
+        self.simple = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)").fullmatch
+        letters = [chr(c) for c in range(256) if re.match(f"[{_LETTERS}]", chr(c))]
+        self.table = {ord(c): "".join(self._pieces(c)) for c in letters}
+        word = "".join(letters)
+        if self._pieces(word + ".,") != [word.translate(self.table), ".,"]:
+            self.simple = lambda word: None
+
+    def _pieces(self, text: str) -> list[str]:
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def encode(self, word: bytes) -> bytes:
+        text = word.decode()
+        if parts := self.simple(text):
+            ids = [t.id for t in self.model.tokenize(parts[1].translate(self.table))]
+            if parts[2]:
+                return struct.pack(f"<{len(ids)}I", *ids) + self._punctuation(parts[2])
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    @functools.lru_cache(1000)
+    def _punctuation(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word) or self.encode(word)
+        if len(word) <= _LONG_WORD:
+            if len(self) >= MAX_WORDS:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def __hash__(self):
+        return id(self)
+
+
 class ChunkEncoder:
     """Encodes texts with a tokenizer whose pre-tokenizer drops white space."""
 
@@ -54,31 +107,12 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words: dict[bytes, bytes] = {}
+        self.words = WordIds(self.tokenizer)
         self.chunks: dict[bytes, tuple[bytes, bytes | None, bytes]] = {}
         self.stored = 0
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
 
-    def _encode_words(self, words: list[bytes]) -> bytes:
-        new = [w for w in dict.fromkeys(words) if w not in self.words]
-        if new:
-            if len(self.words) > MAX_WORDS:
-                self.words.clear()
-                new = list(dict.fromkeys(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new],
-                                                     add_special_tokens=False)
-            for w, e in zip(new, found):
-                ids = e.ids
-                self.words[w] = struct.pack(f"<{len(ids)}I", *ids)
-        return b"".join([self.words[w] for w in words])
-
-    def _encode_join(self, word: bytes) -> bytes:
-        if len(word) <= _LONG_WORD:
-            return self._encode_words([word])
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
     def _chunk(self, chunk: bytes) -> tuple[bytes, bytes | None, bytes]:
         """Open start, ids of the whole words, open end; ids are None without white space."""
         got = self.chunks.get(chunk)
@@ -89,17 +123,12 @@ class ChunkEncoder:
                 return chunk, None, b""
             head = b"" if starts else words.pop(0)
             tail = b"" if ends else words.pop()
-            short = [w for w in words if len(w) <= _LONG_WORD]
-            if len(short) == len(words):
-                ids = self._encode_words(words)
-            else:
-                ids = b"".join(map(self._encode_join, words))
-            got = head, ids, tail
+            got = head, b"".join(map(self.words.__getitem__, words)), tail
             if self.stored > MAX_CHUNK_STORE:
                 self.chunks.clear()
                 self.stored = 0
             self.chunks[chunk] = got
-            self.stored += len(chunk) + len(ids) + 200
+            self.stored += len(chunk) + len(got[1]) + 200
         return got
 
     def encode(self, text: bytes, cuts: list[int]) -> bytes:
@@ -113,11 +142,11 @@ class ChunkEncoder:
             joined.append(head)
             if ids is not None:
                 if word := b"".join(joined):
-                    out.append(self._encode_join(word))
+                    out.append(self.words[word])
                 out.append(ids)
                 joined = [tail]
         if word := b"".join(joined):
-            out.append(self._encode_join(word))
+            out.append(self.words[word])
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
@@ -138,6 +167,12 @@ class ChunkEncoder:
             start = end
 
 
+@functools.lru_cache(1)
+def shared_encoder(tokenizer_file: str) -> ChunkEncoder:
+    """The encoder that all tasks of one Python worker use."""
+    return ChunkEncoder(tokenizer_file)
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """Add ``token_ids`` (little-endian 32-bit integers), ``n_tokens`` and ``decoded``.
 
@@ -149,7 +184,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFr
     kept = docs.columns
 
     def encode(batches):
-        encoder = ChunkEncoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         for batch in batches:
             for at in range(0, batch.num_rows, _OUT_ROWS):
                 part = batch.slice(at, _OUT_ROWS)
