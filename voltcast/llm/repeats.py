@@ -96,16 +96,17 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, resolve: Resolver, width:
 
     listed = docs.mapInArrow(list_anchors, "doc long, anchor long, first long, n long").select(
         "doc", "anchor", F.col("first").cast("int").alias("first"), F.col("n").cast("int").alias("n"))
-    listed = listed.join(copied.where("later").select("doc"), "doc", "left_anti")
     recurring = listed.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
     wanted = (listed.join(recurring.select("anchor"), "anchor").groupBy("doc")
-              .agg(F.collect_list(F.struct("anchor", "first", "n")).alias("wanted")))
+              .agg(F.collect_list(F.struct("anchor", "first", "n")).alias("wanted"))
+              .join(copied.where("later").select("doc"), "doc", "left_anti"))
 
     def cut_contexts(batches):
         sent: set[bytes] = set()
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
                 part, rows = batch.slice(at, 100), []
+                part = part.filter(part.column("wanted").is_valid())
                 for doc, text, own in zip(part.column("doc").to_pylist(),
                                           part.column("text").cast(pa.binary()).to_pylist(),
                                           part.column("wanted")):
@@ -120,11 +121,13 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, resolve: Resolver, width:
                             sent.clear()
                         rows.append((anchor, name, doc, first, n, None if name in sent else context))
                         sent.add(name)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    zip(*rows), (pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
-                    ["anchor", "name", "doc", "first", "n", "context"])
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                        zip(*rows), (pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int32(),
+                                     pa.binary()))], ["anchor", "name", "doc", "first", "n", "context"])
 
-    contexts = docs.join(wanted, "doc").mapInArrow(
+    # A left join, like the one that cuts the spans out later: both read one shuffle of the texts.
+    contexts = docs.join(wanted, "doc", "left").mapInArrow(
         cut_contexts, "anchor long, name binary, doc long, first int, n int, context binary")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
