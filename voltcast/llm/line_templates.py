@@ -32,7 +32,7 @@ def _masked(words: Column) -> Column:
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Lines of ``MIN_WORDS`` words or more: key, line number, trimmed line, leaf of the tree."""
-    line = F.trim(F.regexp_replace("line", "[ \t\r]+", " "))
+    line = F.trim(F.col("line"), F.lit(" \t\r"))
     head = F.array_join(_masked(F.split(F.substring_index("line", " ", LEADING_WORDS), " ")), " ")
     words = F.length("line") - F.length(F.replace(F.col("line"), F.lit(" "), F.lit(""))) + 1
     return (docs.where(F.col(text).isNotNull())
