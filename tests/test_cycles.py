@@ -9,9 +9,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import data_dir
+from tests.conftest import assert_same, data_dir
 from voltcast.plans import cycles
-from voltcast.plans.monitoring import latest_published
+from voltcast.plans.monitoring import latest_published, publish_forecasts
 from voltcast.sources.store import latest_snapshot
 
 
@@ -63,7 +63,32 @@ def test_forecast_cycle_publishes_horizons_and_reruns_the_same(spark, small):
             assert r.n_published == horizon[model], (sid, model)
             assert r.first_day == r.run_date
     dated = os.path.join(root, "published", "dated")
-    before = sorted(tuple(r) for r in latest_published(spark, dated).collect())
+    before = latest_published(spark, dated).toPandas()
     cycles.forecast_cycle(spark, small, root=root, retrain=False).collect()
-    after = sorted(tuple(r) for r in latest_published(spark, dated).collect())
-    assert before == after
+    assert_same(latest_published(spark, dated), before, ["series_id", "model", "ds"])
+
+
+def test_later_cycle_keeps_the_logs_and_vintages_of_earlier_ones(spark, small):
+    root = tempfile.mkdtemp(prefix="cycle-chain-")
+
+    def kept():
+        scores = spark.read.parquet(os.path.join(root, "score_log"))
+        dated = spark.read.parquet(os.path.join(root, "published", "dated"))
+        return ({(r.series_id, r.model, str(r.run_date), str(r.validation_date)) for r in scores.collect()},
+                {(r.series_id, r.model, str(r.run_date), str(r.ds)) for r in dated.collect()})
+
+    cycles.forecast_cycle(spark, small, "2026-07-27", root=root, retrain=False).collect()
+    first_scores, first_dated = kept()
+    rows = cycles.forecast_cycle(spark, small, "2026-07-30", root=root, retrain=False).collect()
+    scores, dated = kept()
+    assert first_scores < scores and first_dated < dated
+    assert {str(r.validated_run) for r in rows if r.validated_run} == {"2026-07-27"}
+
+
+def test_published_vintages_stay_whole(spark, small):
+    root = tempfile.mkdtemp(prefix="publish-")
+    publish_forecasts(spark, small, "2026-07-30", root).collect()
+    dated = os.path.join(root, "dated")
+    before = spark.read.parquet(dated).count()
+    publish_forecasts(spark, small, "2026-08-02", root).collect()
+    assert spark.read.parquet(dated).count() == before

@@ -129,16 +129,17 @@ def regressor_scaling(train: DataFrame, profiles: Iterable = ("7j", "30j"),
     wide = train.groupBy(*keys).agg(*aggs)
     entries = []
     for p in resolve(profiles):
-        for r, scale in p.prior_scales().items():
+        for place, (r, scale) in enumerate(p.prior_scales().items()):
             plain = F.col(f"{r}__bin") | F.coalesce(F.col(f"{r}__sd") == 0, F.lit(True))
             entries.append(F.when(F.col("profile") == p.name, F.struct(
                 F.lit(r).alias("regressor"),
                 F.when(plain, F.lit(0.0)).otherwise(F.col(f"{r}__mu")).alias("mu"),
                 F.when(plain, F.lit(1.0)).otherwise(F.col(f"{r}__sd")).alias("sd"),
-                (~plain).alias("standardized"), F.lit(float(scale)).alias("prior_scale"))))
+                (~plain).alias("standardized"), F.lit(float(scale)).alias("prior_scale"),
+                F.lit(place).alias("place"))))
     return (wide.select(*keys, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull()))
                         .alias("e"))
-            .select(*keys, "e.regressor", "e.mu", "e.sd", "e.standardized", "e.prior_scale"))
+            .select(*keys, "e.regressor", "e.mu", "e.sd", "e.standardized", "e.prior_scale", "e.place"))
 
 
 def model_params(train: DataFrame, profiles: Iterable = ("7j", "30j"),
@@ -156,12 +157,15 @@ def model_params(train: DataFrame, profiles: Iterable = ("7j", "30j"),
     cps = (changepoints(train, keys=keys).groupBy(*keys)
            .agg(F.sort_array(F.collect_list(F.struct("cp_no", "t"))).alias("_cp")))
     sc = (regressor_scaling(train, profiles, keys)
-          .groupBy(*keys).agg(F.collect_list(F.struct("regressor", "mu", "sd")).alias("_sc")))
+          .groupBy(*keys).agg(F.sort_array(F.collect_list(
+              F.struct("place", "regressor", "mu", "sd"))).alias("_sc")))
     return (spans.join(cps, keys, "left").join(sc, keys, "left")
             .select(*keys, "train_start", "train_end", "n_train", "y_scale",
                     F.coalesce(F.transform("_cp", lambda e: e["t"]),
                                F.array().cast("array<double>")).alias("cp_t"),
-                    F.col("_sc").alias("scaling")))
+                    F.transform("_sc", lambda e: F.struct(
+                        e["regressor"].alias("regressor"), e["mu"].alias("mu"),
+                        e["sd"].alias("sd"))).alias("scaling")))
 
 
 def holiday_flags(spark: SparkSession) -> DataFrame:

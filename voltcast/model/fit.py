@@ -32,6 +32,8 @@ def _fit_schema(keys: list[str], key_types: dict[str, str]) -> str:
 
 def _group_fitter(keys: list[str]):
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Sums depend on the order of rows in the last digits; a rerun must give the same model.
+        pdf = pdf.sort_values("day", kind="stable")
         first = pdf.iloc[0]
         n_cp = int(first["n_cp"])
         order = int(first["yearly_order"])
@@ -90,7 +92,7 @@ def fit_models(spark: SparkSession, train: DataFrame, profiles: Iterable = ("7j"
     settings = design.profile_table(spark, profiles, conditional_weekly)
     rows = design.design_rows(spark, train, params, settings, keys)
     key_types = {f.name: f.dataType.simpleString() for f in train.schema.fields if f.name in keys}
-    grouped = rows.select(*keys, (F.col("y") / F.col("y_scale")).alias("ys"), "x",
+    grouped = rows.select(*keys, F.col("ds").alias("day"), (F.col("y") / F.col("y_scale")).alias("ys"), "x",
                           F.size("cp_t").alias("n_cp"), "cp_prior", "yearly_order",
                           "conditional_weekly", "regressors", "reg_priors")
     # Fits are CPU-bound while their input is small, so adaptive execution would pack

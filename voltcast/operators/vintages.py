@@ -120,7 +120,7 @@ def publish_slice(vintages: DataFrame, as_of) -> DataFrame:
     w = Window.partitionBy(*SERIES_MODEL).orderBy("ds")
     return (rows_of_runs(vintages, runs).where(F.col("ds") >= as_of)
             .withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") <= horizon_of_model())
+            .where(F.col("_rn") <= F.coalesce(horizon_of_model(), F.col("_rn")))
             .select(*RUN_KEY, "ds", "yhat", "yhat_lower", "yhat_upper"))
 
 

@@ -29,10 +29,10 @@ from voltcast.operators.features import training_rows as select_training_rows
 from voltcast.plans.backtesting import HOLDOUT_AS_OF, HOLDOUT_WEEKS, holdout_scores
 from voltcast.plans.common import TRAIN_START, blended_weather, series_area, tables
 from voltcast.plans.ingest import merged_daily_store, refreshed_store
-from voltcast.plans.monitoring import PUBLISHED, latest_published
+from voltcast.plans.monitoring import latest_published, read_published, store_vintages
 from voltcast.plans.weather import OUTLOOK_COLUMNS, outlook_for_run
 from voltcast.session import cut_lineage, new_run_path
-from voltcast.sources.store import replace_partitions, write_snapshot
+from voltcast.sources.store import path_exists, replace_partitions, write_snapshot
 
 PROFILES = ("7j", "30j")
 FORECAST_AS_OF = "2026-07-30"
@@ -133,30 +133,39 @@ def forecast_cycle(spark: SparkSession, data_dir: str, as_of=FORECAST_AS_OF,
     store_path = write_snapshot(refreshed_store(t, as_of), os.path.join(root, "store"))
     store = spark.read.parquet(store_path).join(series_area(t), "series_id", "left")
     # 2. Score the previous run of each profile against the refreshed actuals.
+    #    Runs that earlier cycles published here count as well, before those of the tables.
+    dated_path = os.path.join(root, "published", "dated")
     v = vops.read_forecast_vintages(t.forecast_vintages)
+    if path_exists(spark, dated_path):
+        own = cut_lineage(read_published(spark, dated_path))
+        v = v.join(own.select(*vops.RUN_KEY).distinct(), vops.RUN_KEY, "left_anti").unionByName(
+            own, allowMissingColumns=True)
     prev = vops.latest_run(v, as_of, strict=True)
     pairs = mops.forecast_pairs(vops.rows_of_runs(v, prev), store.select("series_id", "ds", "y"))
     scores = lc.validate_runs(pairs, as_of)
     log_path = os.path.join(root, "score_log")
-    t.score_log.write.mode("overwrite").parquet(log_path)
+    # The logs of an earlier cycle in this root go on; only the first starts from the tables.
+    if not path_exists(spark, log_path):
+        t.score_log.write.parquet(log_path)
     new_scores = lc.new_log_rows(spark.read.parquet(log_path), scores)
-    staged = os.path.join(root, "score_rows")
-    new_scores.write.mode("overwrite").parquet(staged)
+    staged = new_run_path(spark, "score_rows")
+    new_scores.write.parquet(staged)
     spark.read.parquet(staged).write.mode("append").parquet(log_path)
     # 3. The run's weather outlook, logged under its run date.
     outlook, run_date = outlook_for_run(t, as_of)
     outlook_log = os.path.join(root, "outlook_log")
-    t.weather_outlook_log.select(*OUTLOOK_COLUMNS).write.mode("overwrite") \
-        .partitionBy("run_date").parquet(outlook_log)
+    if not path_exists(spark, outlook_log):
+        t.weather_outlook_log.select(*OUTLOOK_COLUMNS).write.partitionBy("run_date") \
+            .parquet(outlook_log)
     replace_partitions(outlook.select(*OUTLOOK_COLUMNS), outlook_log, ["run_date"])
     log = spark.read.parquet(outlook_log).withColumn("run_date", F.col("run_date").cast("date"))
     # 4. Features: history with observed weather, then the outlook's future days.
     covars = attach_covariates(store.where(F.col("ds") < as_of), blended_weather(t))
     feats = build_feature_frame(append_future_rows(covars, log, as_of), t.school_periods,
                                 profiles)
-    # 5. Models: the registry keeps no coefficients here, so every model is fitted now;
-    #    the origin says whether a production version was registered.
-    origin = lc.production_models(store.select("series_id"), t.model_registry, profiles)
+    # 5. Models: the registry keeps no coefficients, so every model is fitted now.
+    origin = (lc.production_models(store.select("series_id"), t.model_registry, profiles)
+              .withColumn("origin", F.lit("refit")))
     train = select_training_rows(feats, TRAIN_START, as_of - dt.timedelta(days=1)).drop("area")
     models = fit_models(spark, train, profiles)
     frame = future_frame(train, models, feats, as_of)
@@ -165,8 +174,7 @@ def forecast_cycle(spark: SparkSession, data_dir: str, as_of=FORECAST_AS_OF,
     dated = vops.publish_slice(fc.where(F.col("ds") >= as_of)
                                .withColumn("run_date", F.lit(as_of))
                                .withColumn("source_file", F.lit(None).cast("string")), as_of)
-    dated_path = os.path.join(root, "published", "dated")
-    replace_partitions(dated.select(*PUBLISHED), dated_path, ["model", "run_date"])
+    store_vintages(spark, dated, dated_path)
     published = (latest_published(spark, dated_path).groupBy("series_id", "model")
                  .agg(F.min("ds").alias("first_day"), F.max("ds").alias("last_day"),
                       F.count(F.lit(1)).alias("n_published")))

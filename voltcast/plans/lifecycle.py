@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from voltcast.operators import lifecycle as ops
 from voltcast.plans.common import all_series, tables
-from voltcast.session import new_run_path
-from voltcast.sources.store import write_snapshot
+from voltcast.session import cut_lineage, new_run_path
+from voltcast.sources.store import path_exists, write_snapshot
 
 
 def recent_scores(spark: SparkSession, data_dir: str, n: int = ops.HISTORY_SIZE) -> DataFrame:
@@ -81,7 +81,8 @@ def record_runs(spark: SparkSession, data_dir: str, as_of="2026-08-01",
 
     ``params`` holds the gate settings and profile versions, ``metrics`` the candidate
     scores and thresholds keyed by profile, ``tags`` the decision and data span. The
-    records are appended to a run log (``runs_path``, by default a fresh folder).
+    records are appended to a run log (``runs_path``, by default a fresh folder); a run
+    that is already in it isn't recorded again.
     """
     t = tables(spark, data_dir)
     g = gates(t)
@@ -115,5 +116,8 @@ def record_runs(spark: SparkSession, data_dir: str, as_of="2026-08-01",
                    F.coalesce("metrics", F.create_map().cast("map<string,double>")).alias("metrics"),
                    tags.alias("tags")))
     path = runs_path or new_run_path(spark, "runs")
+    if path_exists(spark, path):
+        known = spark.read.parquet(path).select("run_id")
+        rec = cut_lineage(rec.join(known, "run_id", "left_anti"))
     rec.write.mode("append").parquet(path)
     return spark.read.parquet(path)

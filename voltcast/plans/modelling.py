@@ -28,7 +28,7 @@ def fourier_terms(spark: SparkSession, data_dir: str, as_of=MODEL_AS_OF) -> Data
 
 def regressor_scaling(spark: SparkSession, data_dir: str, as_of=MODEL_AS_OF) -> DataFrame:
     """Standardisation constants and prior of each regressor, from training rows only."""
-    return design.regressor_scaling(training(tables(spark, data_dir), as_of))
+    return design.regressor_scaling(training(tables(spark, data_dir), as_of)).drop("place")
 
 
 def fitted_models(spark: SparkSession, data_dir: str, as_of=MODEL_AS_OF, start=TRAIN_START,
@@ -106,7 +106,8 @@ def conditional_seasonality(spark: SparkSession, data_dir: str, as_of=MODEL_AS_O
                             profiles=PROFILES) -> DataFrame:
     """Forecasts of the variant with separate winter and summer weekly cycles."""
     t = tables(spark, data_dir)
-    last = (t.daily_load.where(F.col("y").isNotNull()).groupBy("series_id")
+    last = (t.daily_load.where(F.col("y").isNotNull() & (F.col("ds") < F.lit(as_date(as_of))))
+            .groupBy("series_id")
             .agg(F.max("ds").alias("_last_known")))
     return predictions(spark, data_dir, as_of, profiles, conditional_weekly=True,
                        after=last).select(

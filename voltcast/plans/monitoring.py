@@ -12,8 +12,8 @@ from voltcast.operators import vintages as vops
 from voltcast.operators.readings import series_areas
 from voltcast.operators.weather import weather_forecast_error
 from voltcast.plans.common import actuals, all_series, blended_weather, tables, vintages
-from voltcast.session import new_run_path
-from voltcast.sources.store import append_rows, replace_partitions
+from voltcast.session import cut_lineage, new_run_path
+from voltcast.sources.store import append_rows, path_exists, replace_partitions
 
 PUBLISHED = ["series_id", "model", "run_date", "ds", "yhat", "yhat_lower", "yhat_upper"]
 
@@ -120,19 +120,36 @@ def publish_forecasts(spark: SparkSession, data_dir: str, as_of="2026-07-30",
                       publish_root: str | None = None) -> DataFrame:
     """Publish each series' dated forecast and return the refreshed 'latest' view.
 
-    Dated vintages are stored partitioned by (model, run_date); publishing replaces only
-    the partitions being written, so republishing the same day gives the same rows.
-    The latest view is, per series and model, the rows of the newest published run.
+    Vintages are stored whole; the latest view shows the newest run on or before ``as_of``
+    from that day on. Republishing the same day gives the same rows.
     """
-    sl = vops.publish_slice(vintages(tables(spark, data_dir)), as_of)
+    v = vintages(tables(spark, data_dir))
     root = publish_root or new_run_path(spark, "published")
-    replace_partitions(sl.select(*PUBLISHED), f"{root}/dated", ["model", "run_date"])
-    return latest_published(spark, f"{root}/dated")
+    store_vintages(spark, vops.rows_of_runs(v, vops.latest_run(v, as_of)), f"{root}/dated")
+    return vops.publish_slice(read_published(spark, f"{root}/dated"), as_of).select(*PUBLISHED)
+
+
+def read_published(spark: SparkSession, dated_path: str) -> DataFrame:
+    return spark.read.parquet(dated_path).withColumn("run_date", F.col("run_date").cast("date"))
+
+
+def store_vintages(spark: SparkSession, rows: DataFrame, dated_path: str) -> None:
+    """Replace the vintages of the given series and runs, partitioned by (model, run_date).
+
+    A partition also holds series that have moved on to another run since; theirs stay.
+    """
+    rows = cut_lineage(rows.select(*PUBLISHED))
+    if path_exists(spark, dated_path):
+        others = (read_published(spark, dated_path)
+                  .join(rows.select("model", "run_date").distinct(), ["model", "run_date"], "left_semi")
+                  .join(rows.select(*vops.RUN_KEY).distinct(), vops.RUN_KEY, "left_anti"))
+        rows = cut_lineage(rows.unionByName(others.select(*PUBLISHED)))
+    replace_partitions(rows, dated_path, ["model", "run_date"])
 
 
 def latest_published(spark: SparkSession, dated_path: str) -> DataFrame:
     """The 'latest' view: per series and model, the newest published run's rows."""
-    dated = spark.read.parquet(dated_path).withColumn("run_date", F.col("run_date").cast("date"))
+    dated = read_published(spark, dated_path)
     newest = dated.groupBy("series_id", "model").agg(F.max("run_date").alias("run_date"))
     return dated.join(newest, ["series_id", "model", "run_date"], "left_semi").select(*PUBLISHED)
 

@@ -19,6 +19,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new snapshot below ``root`` and return its path."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -45,11 +50,6 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     return max(names) if names else None
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    path = latest_snapshot(spark, root)
-    return None if path is None else spark.read.parquet(path)
-
-
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in ``df``; reruns are idempotent."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
