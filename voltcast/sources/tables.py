@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 TABLES = (
     "load_readings", "daily_load", "load_reports", "load_payloads", "weather_stations",
     "station_weather", "weather_payloads", "weather_outlook_log", "school_periods",
-    "forecast_vintages", "score_log", "model_registry",
+    "forecast_vintages", "score_log", "model_registry", "model_artifacts",
 )
 
 # Columns where NaN means "missing"; they are turned into nulls on read.
