@@ -21,6 +21,8 @@ from voltcast.profiles import PROFILES
 VINTAGE_FILE_PATTERN = r"^forecast_(.+)_(\d{4}-\d{2}-\d{2})\.csv$"
 SERIES_MODEL = ["series_id", "model"]
 RUN_KEY = ["series_id", "model", "run_date"]
+# Area name of the rows that sum all series.
+ALL_AREAS = "ALL"
 
 
 def read_forecast_vintages(fv: DataFrame) -> DataFrame:
@@ -124,6 +126,35 @@ def publish_slice(vintages: DataFrame, as_of) -> DataFrame:
             .select(*RUN_KEY, "ds", "yhat", "yhat_lower", "yhat_upper"))
 
 
+def forecast_totals(vintages: DataFrame, actuals: DataFrame, areas: DataFrame) -> DataFrame:
+    """Forecast and actual load of each area, and of all areas, for each day of every run.
+
+    A series without a forecast in a run counts with that of its newest earlier run that has
+    one for the day. A forecast therefore holds from its own run until the next one for the
+    same day, and meets the runs in between by an equality join on the day.
+    """
+    per_day = Window.partitionBy(*SERIES_MODEL, "ds").orderBy("run_date")
+    given = (vintages.where(F.col("yhat").isNotNull()).groupBy(*RUN_KEY, "ds")
+             .agg(F.max("yhat").alias("yhat"))
+             .withColumn("_next", F.lead("run_date").over(per_day))
+             .withColumnRenamed("run_date", "_given"))
+    runs = vintages.select("model", "run_date").distinct().select(
+        "model", "run_date", F.explode(F.sequence(
+            "run_date", F.date_add("run_date", horizon_of_model() - 1))).alias("ds"))
+    held = (F.col("_given") <= F.col("run_date")) & (
+        F.col("_next").isNull() | (F.col("run_date") < F.col("_next")))
+    counted = (given.join(runs, ["model", "ds"]).where(held)
+               .join(actuals.select("series_id", "ds", "y"), ["series_id", "ds"], "left")
+               .join(areas, "series_id", "left"))
+    known = F.col("y").isNotNull()
+    return (counted.withColumn("area", F.explode(F.array("area", F.lit(ALL_AREAS))))
+            .where(F.col("area").isNotNull()).groupBy("model", "run_date", "area", "ds")
+            .agg(F.count(F.lit(1)).alias("n_series"),
+                 F.count_if(F.col("_given") < F.col("run_date")).alias("n_carried"),
+                 F.sum("yhat").alias("yhat"), F.count("y").alias("n_actual"),
+                 F.sum("y").alias("y_actual"), F.sum(F.when(known, F.col("yhat"))).alias("yhat_actual")))
+
+
 def anchor_forecast(vintages: DataFrame, actuals: DataFrame, gain: float = 1.0) -> DataFrame:
     """Shift each run's first day by ``gain`` times the previous run's error on the day before.
 

@@ -43,6 +43,16 @@ def outlier_days(spark: SparkSession, data_dir: str, factor: float = ops.OUTLIER
     return ops.outlier_days(ops.daily_errors(pairs), pairs, factor)
 
 
+def grid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of each area and the whole grid per run, beside the actual load."""
+    t = tables(spark, data_dir)
+    # The latest received row names a series' area; among equals the first name.
+    areas = (t.load_readings.groupBy("series_id", "area").agg(F.max("received_at").alias("_last"))
+             .groupBy("series_id").agg(F.min_by("area", F.struct(
+                 -F.unix_micros(F.col("_last").cast("timestamp")), "area")).alias("area")))
+    return vops.forecast_totals(vintages(t), actuals(t), areas)
+
+
 def validation_report(spark: SparkSession, data_dir: str,
                       factor: float = ops.OUTLIER_FACTOR) -> DataFrame:
     """Per run: accuracy, seasonal-naive benchmark, beat flag and worst days."""
