@@ -6,7 +6,8 @@ promote only series whose profiles all pass. A promoted series is refitted on al
 data with observed weather; the holdout model itself is never deployed.
 
 Forecast: refresh the daily store to yesterday, score the previous run, build the run's
-weather outlook and features, forecast with the models, publish the dated forecast and
+weather outlook, check the weather, build features, forecast with the stored production
+models (fitting only where one is missing), publish the dated forecast and
 only then retrain. Every table a cycle writes is a new snapshot or a replaced partition
 under one folder of the run, so a cycle that stops part way can simply be run again.
 """
@@ -26,10 +27,12 @@ from voltcast.operators import metrics as mops
 from voltcast.operators import vintages as vops
 from voltcast.operators.features import append_future_rows, attach_covariates, build_feature_frame
 from voltcast.operators.features import training_rows as select_training_rows
+from voltcast.operators.weather import TEMPS, quality_report
 from voltcast.plans.backtesting import HOLDOUT_AS_OF, HOLDOUT_WEEKS, holdout_scores
 from voltcast.plans.common import TRAIN_START, blended_weather, series_area, tables
 from voltcast.plans.ingest import merged_daily_store, refreshed_store
 from voltcast.plans.monitoring import latest_published, read_published, store_vintages
+from voltcast.plans.production import forecast_stored, stored_models
 from voltcast.plans.weather import OUTLOOK_COLUMNS, outlook_for_run
 from voltcast.session import cut_lineage, new_run_path
 from voltcast.sources.store import path_exists, replace_partitions, write_snapshot
@@ -160,16 +163,27 @@ def forecast_cycle(spark: SparkSession, data_dir: str, as_of=FORECAST_AS_OF,
     replace_partitions(outlook.select(*OUTLOOK_COLUMNS), outlook_log, ["run_date"])
     log = spark.read.parquet(outlook_log).withColumn("run_date", F.col("run_date").cast("date"))
     # 4. Features: history with observed weather, then the outlook's future days.
-    covars = attach_covariates(store.where(F.col("ds") < as_of), blended_weather(t))
+    covars = cut_lineage(attach_covariates(store.where(F.col("ds") < as_of), blended_weather(t)))
+    write_snapshot(quality_report(covars, TEMPS, keys=("series_id",)),
+                   os.path.join(root, "covariate_quality"))
     feats = build_feature_frame(append_future_rows(covars, log, as_of), t.school_periods,
                                 profiles)
-    # 5. Models: the registry keeps no coefficients, so every model is fitted now.
+    # 5. Models: the stored production models; a series that lacks one is fitted now.
+    stored = cut_lineage(stored_models(t.model_registry, t.model_artifacts)
+                         .where(F.col("profile").isin(*profiles)))
+    served = stored.select("series_id", F.lit("registry").alias("_stored")).distinct()
     origin = (lc.production_models(store.select("series_id"), t.model_registry, profiles)
-              .withColumn("origin", F.lit("refit")))
-    train = select_training_rows(feats, TRAIN_START, as_of - dt.timedelta(days=1)).drop("area")
+              .join(served, "series_id", "left")
+              .withColumn("origin", F.coalesce("_stored", F.lit("refit"))))
+    train = (select_training_rows(feats, TRAIN_START, as_of - dt.timedelta(days=1)).drop("area")
+             .join(served, "series_id", "left_anti"))
     models = fit_models(spark, train, profiles)
     frame = future_frame(train, models, feats, as_of)
-    fc = predict(spark, models, frame, profiles).withColumnRenamed("profile", "model")
+    with_outlook = feats.where(F.col("ds") >= as_of).select("series_id").distinct()
+    from_stored = forecast_stored(feats.join(with_outlook, "series_id", "left_semi"), stored, as_of)
+    forecast = ["series_id", "profile", "ds", "yhat", "yhat_lower", "yhat_upper"]
+    fc = (predict(spark, models, frame, profiles).select(*forecast)
+          .unionByName(from_stored.select(*forecast)).withColumnRenamed("profile", "model"))
     # 6. Publish the first h days from as_of as the run's dated vintage.
     dated = vops.publish_slice(fc.where(F.col("ds") >= as_of)
                                .withColumn("run_date", F.lit(as_of))
