@@ -26,24 +26,30 @@ def parse_load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.parse_load_reports(tables(spark, data_dir).load_reports)
 
 
-def parse_load_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Realised 15-minute readings flattened from the landed load API payloads."""
-    return pl.parse_load_payloads(tables(spark, data_dir).load_payloads)
-
-
-def load_payload_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load payloads that are failed fetches (invalid JSON or no short_term)."""
-    return pl.load_payload_failures(tables(spark, data_dir).load_payloads)
+def parse_load_payloads(spark: SparkSession, data_dir: str,
+                        report_root: str | None = None) -> DataFrame:
+    """Realised 15-minute readings flattened from the landed load API payloads.
 
+    Failed fetches (invalid JSON or no short_term) are listed in a snapshot below
+    ``report_root``, by default a fresh folder of the run.
+    """
+    payloads = tables(spark, data_dir).load_payloads
+    write_snapshot(pl.load_payload_failures(payloads),
+                   report_root or new_run_path(spark, "load_payload_failures"))
+    return pl.parse_load_payloads(payloads)
 
-def parse_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per station, run and day from the landed weather forecast payloads."""
-    return pl.parse_weather_payloads(tables(spark, data_dir).weather_payloads)
 
+def parse_weather_payloads(spark: SparkSession, data_dir: str,
+                           report_root: str | None = None) -> DataFrame:
+    """One row per station, run and day from the landed weather forecast payloads.
 
-def weather_payload_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(station, run_date) whose weather payload has no daily object."""
-    return pl.weather_payload_failures(tables(spark, data_dir).weather_payloads)
+    Each (station, run_date) whose payload has no daily object is listed in a snapshot
+    below ``report_root``, by default a fresh folder of the run.
+    """
+    payloads = tables(spark, data_dir).weather_payloads
+    write_snapshot(pl.weather_payload_failures(payloads),
+                   report_root or new_run_path(spark, "weather_payload_failures"))
+    return pl.parse_weather_payloads(payloads)
 
 
 def dedupe_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from voltcast.functions.columns import ape, week_monday
 from voltcast.operators import daily as ops
 from voltcast.plans.common import tables
+from voltcast.session import new_run_path
+from voltcast.sources.store import write_snapshot
 
 
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str, horizon: int = 30,
-                            lag: int = 364) -> DataFrame:
-    """Each series' last ``horizon`` days predicted by the value ``lag`` rows earlier."""
-    return ops.seasonal_naive(tables(spark, data_dir).daily_load, horizon, lag)
+                            lag: int = 364, report_root: str | None = None) -> DataFrame:
+    """Each series' last ``horizon`` days predicted by the value ``lag`` rows earlier.
 
-
-def seasonal_naive_status(spark: SparkSession, data_dir: str, horizon: int = 30,
-                          lag: int = 364) -> DataFrame:
-    """Per series: 'ok' or 'too_short' for the seasonal-naive benchmark."""
-    return ops.seasonal_naive_status(tables(spark, data_dir).daily_load, horizon, lag)
+    Whether each series is long enough ('ok' or 'too_short') is written to a snapshot below
+    ``report_root``, by default a fresh folder of the run.
+    """
+    load = tables(spark, data_dir).daily_load
+    write_snapshot(ops.seasonal_naive_status(load, horizon, lag),
+                   report_root or new_run_path(spark, "seasonal_naive_status"))
+    return ops.seasonal_naive(load, horizon, lag)
 
 
 def naive_weekly_accuracy(spark: SparkSession, data_dir: str, weeks: int = 8, lag: int = 364,

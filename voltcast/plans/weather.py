@@ -11,7 +11,7 @@ from voltcast.operators import weather as ops
 from voltcast.plans.common import blended_weather, tables
 from voltcast.session import new_run_path
 from voltcast.sources import payloads as pl
-from voltcast.sources.store import replace_partitions
+from voltcast.sources.store import replace_partitions, write_snapshot
 
 OUTLOOK_COLUMNS = ["run_date", "area", "ds", "temp", "temp_min", "temp_max", "source"]
 
@@ -71,8 +71,15 @@ def outlook_for_run(t, run_date=None, horizon: int = 30, reach: int = ops.FORECA
 
 
 def extend_weather_outlook(spark: SparkSession, data_dir: str, run_date=None, horizon: int = 30,
-                           reach: int = ops.FORECAST_REACH) -> DataFrame:
-    """Each area's outlook for a run: blended forecast, then climatology or the last value."""
+                           reach: int = ops.FORECAST_REACH,
+                           report_root: str | None = None) -> DataFrame:
+    """Each area's outlook for a run: blended forecast, then climatology or the last value.
+
+    Areas left out for a failed station payload are listed in a snapshot below
+    ``report_root``, by default a fresh folder of the run.
+    """
+    write_snapshot(dropped_outlook_areas(spark, data_dir, run_date),
+                   report_root or new_run_path(spark, "dropped_outlook_areas"))
     out, _ = outlook_for_run(tables(spark, data_dir), run_date, horizon, reach)
     return out
 
