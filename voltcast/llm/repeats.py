@@ -27,6 +27,9 @@ _SLAB = 1 << 22
 _POSITION = np.uint64(2 * _SLAB - 1)
 # Contexts that are resolved together, in bytes.
 SHARD_BYTES = 4 << 20
+# Number of the most frequent anchors that every task is told. Any other anchor has at most a
+# thousandth of all occurrences.
+COMMON_ANCHORS = 1000
 
 # Splits a text into its symbols: a number for each, and the bounds of each in the bytes
 # that a context is cut from.
@@ -96,8 +99,18 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, resolve: Resolver, width:
 
     listed = docs.mapInArrow(list_anchors, "doc long, anchor long, first long, n long").select(
         "doc", "anchor", F.col("first").cast("int").alias("first"), F.col("n").cast("int").alias("n"))
-    recurring = listed.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    wanted = (listed.join(recurring.select("anchor"), "anchor").groupBy("doc")
+    recurring = cut_lineage(
+        listed.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1"))
+    # A few anchors may hold most occurrences. Every task knows those, so that they can be dealt
+    # out evenly instead of by anchor.
+    common = recurring.orderBy(F.desc("times"), "anchor").limit(COMMON_ANCHORS).select(
+        F.col("anchor").alias("common"))
+    dealt = listed.join(F.broadcast(common), F.col("anchor") == F.col("common"), "left").select(
+        "doc", "first", "n", "common",
+        F.when(F.col("common").isNull(), F.col("anchor")).otherwise(F.xxhash64("doc", "first")).alias("key"))
+    known = recurring.select(F.col("anchor").alias("key"), F.lit(True).alias("recurs"))
+    wanted = (dealt.join(known, "key", "left").where("recurs OR common IS NOT NULL")
+              .withColumn("anchor", F.coalesce("common", "key")).groupBy("doc")
               .agg(F.collect_list(F.struct("anchor", "first", "n")).alias("wanted"))
               .join(copied.where("later").select("doc"), "doc", "left_anti"))
 
