@@ -77,6 +77,22 @@ def test_repeated_bytes_match_brute_force(docs):
     assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == expected
 
 
+def test_rows_without_a_key_of_their_own_are_documents(spark):
+    texts = [f"{prose(20)} {PASSAGE}", f"{PASSAGE} {prose(9)}", prose(90), prose(90)]
+    rows = [(5, texts[0]), (5, texts[0]), (5, texts[1]), (None, texts[2]), (None, texts[3]), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    words = [(t or "").encode().split() for _, t in rows]
+    expected = [(k, len(s), int(gone.sum())) for (k, _), s, gone in zip(rows, words, repeated(words, 35))]
+    got = relative_parse.drop_repeated_words(docs).select("doc_id", "n_words", "n_removed").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+    data = [(t or "").encode() for _, t in rows]
+    expected = [(k, len(s), int(gone.sum())) for (k, _), s, gone in zip(rows, data, repeated(data, 200))]
+    named = docs.selectExpr("cast(doc_id AS string) AS name", "text")
+    got = suffix_arrays.drop_repeated_bytes(named, key="name").select("name", "n_bytes", "n_removed").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        ((k and str(k), n, m) for k, n, m in expected), key=str)
+
+
 @pytest.mark.parametrize("symbols", [1, 2, 5, 200])
 def test_suffix_array_and_prefixes(symbols):
     for n in (1, 3, 64, 500):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.llm.repeats import keep_mask, repeated_spans
+from voltcast.llm.repeats import by_row_number, identifies_rows, keep_mask, repeated_spans
 from voltcast.llm.tables import read_text_table
 
 WINDOW_WORDS = 35
@@ -70,9 +70,11 @@ def drop_repeated_words(docs: DataFrame, width: int = WINDOW_WORDS, key: str = "
 
     A word goes if a window of ``width`` words that covers it also starts anywhere else. Words
     are split at ASCII white space and never changed. Null and empty texts have no words.
-    ``key`` must be a unique integer.
+    Rows that share a key, or have none, are documents of their own.
     """
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    if not identifies_rows(docs):
+        return by_row_number(docs, key, lambda rows: drop_repeated_words(rows, width))
     found = repeated_spans(docs, word_symbols, parse_block, width, ANCHOR_WORDS)
 
     def cut(batches):

@@ -72,6 +72,21 @@ def anchors(symbols: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, np.
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
+def identifies_rows(docs: DataFrame) -> bool:
+    """Whether ``doc`` is a 64-bit integer that no row lacks and no two rows share."""
+    if dict(docs.dtypes)["doc"] != "bigint":
+        return False
+    return docs.groupBy("doc").count().where("count > 1 OR doc IS NULL").isEmpty()
+
+
+def by_row_number(docs: DataFrame, key: str, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work`` on rows that ``doc`` can't tell apart, with a number in its place; ``key`` in the result."""
+    rows = cut_lineage(docs.withColumn("doc_id", F.monotonically_increasing_id()))
+    done = work(rows.select("doc_id", "text"))
+    return done.join(rows.select("doc_id", F.col("doc").alias("_doc")), "doc_id").select(
+        F.col("_doc").alias(key), *done.columns[1:])
+
+
 def repeated_spans(docs: DataFrame, symbols: Symbols, resolve: Resolver, width: int, gram: int) -> DataFrame:
     """``doc``, ``spans`` (symbol ranges covered by repeated windows) and ``copied``.
 

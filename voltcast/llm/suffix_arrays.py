@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.llm.repeats import keep_mask, repeated_spans
+from voltcast.llm.repeats import by_row_number, identifies_rows, keep_mask, repeated_spans
 from voltcast.llm.tables import read_text_table
 
 WINDOW_BYTES = 200
@@ -167,9 +167,12 @@ def drop_repeated_bytes(docs: DataFrame, width: int = WINDOW_BYTES, key: str = "
 
     A byte of the UTF-8 text goes if a string of ``width`` bytes that covers it also starts
     anywhere else. Matches never cross documents. A cut may fall inside a character, hence
-    ``kept`` is binary. Null and empty texts have no bytes. ``key`` must be a unique integer.
+    ``kept`` is binary. Null and empty texts have no bytes. Rows that share a key, or have none,
+    are documents of their own.
     """
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    if not identifies_rows(docs):
+        return by_row_number(docs, key, lambda rows: drop_repeated_bytes(rows, width))
     found = repeated_spans(docs, byte_symbols, shared_windows, width, ANCHOR_BYTES)
 
     def cut(batches):
