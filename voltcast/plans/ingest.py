@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,13 +13,15 @@ from voltcast.operators.daily import fill_daily_gaps, upsert
 from voltcast.operators.readings import (combine_readings, daily_load_from_readings,
                                          dedupe_readings, resample_daily, series_areas)
 from voltcast.plans.common import tables
-from voltcast.session import new_run_path
+from voltcast.session import cut_lineage, new_run_path
 from voltcast.sources import payloads as pl
 from voltcast.sources import reports
 from voltcast.sources.store import write_snapshot
 
 # Preference among sources when the same interval arrives more than once.
 SOURCE_PRIORITY = {"api": 3, "feed": 2, "report": 1}
+# Last stored days go to every task up to this many series (some 40 MB), else they are joined.
+MAX_BROADCAST_SERIES = 1_000_000
 
 
 def parse_load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +60,13 @@ def dedupe_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_readings(tables(spark, data_dir).load_readings)
 
 
-def combined_readings(t) -> DataFrame:
-    feed = dedupe_readings(t.load_readings).select("series_id", "ds", "y",
-                                                   F.lit("feed").alias("source"))
-    rep = reports.parse_load_reports(t.load_reports).select("series_id", "ds", "y",
-                                                            F.lit("report").alias("source"))
-    api = pl.parse_load_payloads(t.load_payloads).select("series_id", "ds", "y",
-                                                         F.lit("api").alias("source"))
-    return combine_readings(feed, rep, api)
+def combined_readings(t, wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Readings of all sources; ``wanted`` picks rows by series and ``ds`` before any shuffle."""
+    feed = dedupe_readings(wanted(t.load_readings))
+    rep = wanted(reports.parse_load_reports(t.load_reports))
+    api = wanted(pl.parse_load_payloads(t.load_payloads))
+    return combine_readings(*[rows.select("series_id", "ds", "y", F.lit(name).alias("source"))
+                              for rows, name in ((feed, "feed"), (rep, "report"), (api, "api"))])
 
 
 def combine_load_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +104,7 @@ def upsert_daily_load(spark: SparkSession, data_dir: str, store_root: str | None
     return spark.read.parquet(write_snapshot(merged, root))
 
 
-def new_readings(t) -> DataFrame:
+def new_readings(t, wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """All sources, one reading per (series_id, ds): api over feed over report, then larger y.
 
     Like the feed dedupe, rows are shuffled once by (series_id, local day) and ranked
@@ -114,8 +116,8 @@ def new_readings(t) -> DataFrame:
         prio = F.when(F.col("source") == name, F.lit(rank)).otherwise(prio)
     rank = Window.partitionBy("series_id", "day", "ds").orderBy(F.col("_p").desc(),
                                                                 F.col("y").desc())
-    return (combined_readings(t).select("series_id", "ds", "y", prio.alias("_p"),
-                                        F.to_date("ds").alias("day"))
+    return (combined_readings(t, wanted).select("series_id", "ds", "y", prio.alias("_p"),
+                                                F.to_date("ds").alias("day"))
             .repartition("series_id", "day")
             .withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") == 1)
             .select("series_id", "ds", "y", "day"))
@@ -125,16 +127,23 @@ def refreshed_store(t, as_of) -> DataFrame:
     as_of = as_date(as_of)
     yesterday = as_of - dt.timedelta(days=1)
     stored = t.daily_load.select("series_id", "ds", "y", "total_gwh")
-    last = stored.groupBy("series_id").agg(F.max("ds").alias("_last"))
-    daily = resample_daily(new_readings(t), day="day").where(F.col("ds") <= yesterday).select(
-        "series_id", "ds", "y", "total_gwh")
+    last = cut_lineage(stored.groupBy("series_id").agg(F.max("ds").alias("_last")))
+    marks = F.broadcast(last) if last.count() <= MAX_BROADCAST_SERIES else last
+
+    def not_stored(readings: DataFrame) -> DataFrame:
+        """Readings from each series' last stored day on, up to yesterday."""
+        day, mark = F.to_date("ds"), F.col("_last")
+        behind = mark.isNull() | ((mark < F.lit(yesterday)) & (day >= mark))
+        return (readings.where(day <= F.lit(yesterday)).join(marks, "series_id", "left")
+                .where(behind).drop("_last"))
+
+    daily = cut_lineage(resample_daily(new_readings(t, not_stored), day="day").select(
+        "series_id", "ds", "y", "total_gwh"))
     # Series absent from the store: bootstrap, with gaps between first and last day filled.
     boot = fill_daily_gaps(daily.join(last, "series_id", "left_anti")).select(
         "series_id", "ds", "y", "total_gwh", F.lit("bootstrapped").alias("status"))
     # Stored series behind yesterday: complete days from the last stored day on replace stored ones.
-    stale_keys = last.where(F.col("_last") < yesterday)
-    updates = (daily.join(stale_keys, "series_id")
-               .where(F.col("ds") >= F.col("_last")).drop("_last"))
+    updates = daily.join(last, "series_id", "left_semi")
     merged = upsert(stored.where(F.col("ds") <= yesterday), updates,
                     ["series_id", "ds"]).drop("origin")
     status = F.when(F.col("_last") >= yesterday, "fresh").otherwise("stale")
