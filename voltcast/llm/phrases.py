@@ -63,7 +63,7 @@ class Trie:
             own = word[first[i]:first[i] + size[i]]
             while True:
                 if at + 64 + reach >= len(free):
-                    free = np.r_[free, np.ones(len(free), bool)]
+                    free = np.r_[free, np.ones(len(free) + 64, bool)]
                 fits = free[np.arange(at, at + 64)[:, None] + own].all(axis=1)
                 if fits.any():
                     break
