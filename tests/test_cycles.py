@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same, data_dir
 from voltcast.plans import cycles
-from voltcast.plans.monitoring import latest_published, publish_forecasts
-from voltcast.sources.store import latest_snapshot
+from voltcast.plans.monitoring import publish_forecasts
+from voltcast.sources.tables import TABLES
+from voltcast.sources.versions import VersionedTables
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,7 @@ def test_retrain_cycle_decides_per_series_jointly(spark, small):
             else:
                 assert r.stage == "unchanged" and r.version is None
     # The registry snapshot keeps at most one production version per series and model.
-    reg = spark.read.parquet(latest_snapshot(spark, os.path.join(root, "registry")))
+    reg = VersionedTables(spark, root).read("registry")
     per_key = (reg.where(F.col("stage") == "Production").groupBy("series_id", "model")
                .agg(F.countDistinct("version").alias("n")))
     assert per_key.where(F.col("n") > 1).count() == 0
@@ -54,35 +55,64 @@ def test_retrain_dry_run_promotes_nothing(spark, small):
 
 def test_forecast_cycle_publishes_horizons_and_reruns_the_same(spark, small):
     root = tempfile.mkdtemp(prefix="cycle-test-")
-    first = {(r.series_id, r.model): r for r in
-             cycles.forecast_cycle(spark, small, root=root, retrain=False).collect()}
+    first = cycles.forecast_cycle(spark, small, root=root, retrain=False).collect()
     assert first
     horizon = {"7j": 7, "30j": 30}
-    for (sid, model), r in first.items():
-        if r.n_published is not None:
-            assert r.n_published == horizon[model], (sid, model)
-            assert r.first_day == r.run_date
-    dated = os.path.join(root, "published", "dated")
-    before = latest_published(spark, dated).toPandas()
+    for r in first:
+        assert r.n_published == (0 if r.missing else horizon[r.model]), (r.series_id, r.model)
+        assert r.first_day == (None if r.missing else r.run_date)
+    before = {name: VersionedTables(spark, root).read(name).toPandas() for name in ("forecasts", "scores", "store")}
     cycles.forecast_cycle(spark, small, root=root, retrain=False).collect()
-    assert_same(latest_published(spark, dated), before, ["series_id", "model", "ds"])
-
-
-def test_later_cycle_keeps_the_logs_and_vintages_of_earlier_ones(spark, small):
+    for name, rows in before.items():
+        assert_same(VersionedTables(spark, root).read(name), rows)
+
+
+def test_stopped_cycle_leaves_nothing_and_is_repeated(spark, small, monkeypatch):
+    root = tempfile.mkdtemp(prefix="cycle-stop-")
+    with monkeypatch.context() as patch:
+        patch.setattr(cycles, "_retrain", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            cycles.forecast_cycle(spark, small, root=root)
+    state = VersionedTables(spark, root)
+    assert state.name == cycles.START and state.read("runs") is None
+    stopped = state.read("forecasts").agg(F.max("run_date")).first()[0]
+    assert str(stopped) < cycles.FORECAST_AS_OF
+    again = cycles.forecast_cycle(spark, small, root=root)
+    whole = cycles.forecast_cycle(spark, small, root=tempfile.mkdtemp(prefix="cycle-whole-"))
+    assert_same(again, whole.toPandas(), ["series_id", "model"])
+
+
+def test_replayed_cycles_build_on_each_other(spark, small, tmp_path):
+    for name in TABLES:
+        os.symlink(os.path.join(small, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    os.unlink(tmp_path / "weather_payloads.parquet")
+    spark.read.parquet(os.path.join(small, "weather_payloads.parquet")).where(
+        "run_date IN (DATE '2026-07-23', DATE '2026-07-27')").write.parquet(str(tmp_path / "weather_payloads.parquet"))
     root = tempfile.mkdtemp(prefix="cycle-chain-")
-
-    def kept():
-        scores = spark.read.parquet(os.path.join(root, "score_log"))
-        dated = spark.read.parquet(os.path.join(root, "published", "dated"))
-        return ({(r.series_id, r.model, str(r.run_date), str(r.validation_date)) for r in scores.collect()},
-                {(r.series_id, r.model, str(r.run_date), str(r.ds)) for r in dated.collect()})
-
-    cycles.forecast_cycle(spark, small, "2026-07-27", root=root, retrain=False).collect()
-    first_scores, first_dated = kept()
-    rows = cycles.forecast_cycle(spark, small, "2026-07-30", root=root, retrain=False).collect()
-    scores, dated = kept()
-    assert first_scores < scores and first_dated < dated
-    assert {str(r.validated_run) for r in rows if r.validated_run} == {"2026-07-27"}
+    rows = cycles.replay_cycles(spark, str(tmp_path), root).collect()
+    assert len({(r.run_date, r.series_id, r.model) for r in rows}) == len(rows)
+    runs = {(str(r.run_date), r.series_id, r.model): r for r in rows}
+    state = VersionedTables(spark, root)
+    loads = {(r.series_id, r.ds): r.y for r in state.read("store").collect()}
+    forecasts = {}
+    for f in state.read("forecasts").collect():
+        forecasts.setdefault((f.series_id, f.model, f.run_date), []).append(f)
+    assert not any(str(run) in ("2026-07-30",) for _, _, run in forecasts)
+    for (day, series, model), r in runs.items():
+        earlier = [run for own, m, run in forecasts if (own, m) == (series, model) and str(run) < day]
+        assert r.scored_run == max(earlier, default=None)
+        # Only days before the run have a load by then.
+        known = [(loads.get((series, f.ds)), f.yhat) for f in forecasts.get((series, model, r.scored_run), ())
+                 if str(f.ds) < day]
+        errors = [100 * abs(y - yhat) / abs(y) for y, yhat in known if y is not None]
+        assert r.n_scored == len(errors)
+        assert r.mape == (pytest.approx(sum(errors) / len(errors)) if errors else None)
+    second = [r for (day, *_), r in runs.items() if day == "2026-07-27"]
+    assert any(str(r.scored_run) == "2026-07-23" for r in second)
+    # A model that the first cycle has promoted serves in the second.
+    promoted = {(r.series_id, r.model) for r in state.read("runs", ["2026-07-23"]).collect()
+                if r.retrain_outcome == "promoted"}
+    assert all(r.origin != "refit" for r in second if (r.series_id, r.model) in promoted)
 
 
 def test_published_vintages_stay_whole(spark, small):

@@ -85,8 +85,10 @@ def utc_offset(day, tz: str = LOCAL_TZ) -> Column:
     return F.format_string("%s%02d:%02d", sign, (a / 60).cast("int"), a % 60)
 
 
-def days_between(later, earlier) -> Column:
-    return F.datediff(col(later), col(earlier))
+def instant_on(day, hour: int, tz: str = LOCAL_TZ) -> Column:
+    """The instant of a full hour on a zone's wall clock."""
+    return F.make_timestamp(F.year(col(day)), F.month(col(day)), F.dayofmonth(col(day)), F.lit(hour), F.lit(0), F.lit(0),
+                            F.lit(tz))
 
 
 def week_monday(ds) -> Column:

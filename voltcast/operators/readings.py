@@ -8,7 +8,7 @@ Spark can combine partial aggregates before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltcast.functions.columns import null_if_nan
@@ -92,3 +92,48 @@ def combine_readings(*sources: DataFrame) -> DataFrame:
         s = s.select("series_id", "ds", "y", "source")
         out = s if out is None else out.unionByName(s)
     return out.where(F.col("y").isNotNull() & ~F.isnan("y"))
+
+
+def _skipped_hours(years: Column) -> Column:
+    """Starts of the hours that the clock change skips: 02:00 on the last Sunday of March."""
+    def start(year: Column) -> Column:
+        last_day = F.make_date(year, F.lit(3), F.lit(31))
+        sunday = F.date_sub(last_day, F.dayofweek(last_day) - 1)
+        return sunday.cast("timestamp_ntz") + F.expr("INTERVAL 2 HOURS")
+    return F.transform(years, start)
+
+
+def outages(readings: DataFrame, daily: DataFrame) -> DataFrame:
+    """Longest unbroken stretches of unfilled quarter hours per series.
+
+    ``readings`` holds one row per series and interval, ``daily`` the complete days. Gaps are found
+    between neighbouring readings, so the quarter hours themselves are never listed. ``ongoing``
+    marks an outage that lasts to the feed's end, ``days_lost`` counts its days without a daily row.
+    """
+    quarter = F.expr("INTERVAL 15 MINUTES")
+    slot = F.col("ds") - F.make_dt_interval(mins=F.minute("ds") % 15, secs=F.extract(F.lit("SECOND"), "ds"))
+    filled = readings.where(F.col("y").isNotNull()).select("series_id", slot.alias("slot"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    own_year = _skipped_hours(F.array(F.year("slot")))[0]
+    filled = filled.where(~((F.col("slot") >= own_year) & (F.col("slot") < own_year + hour))).distinct()
+    end = filled.select(F.max("slot") + quarter).scalar()
+    after = F.lead("slot").over(Window.partitionBy("series_id").orderBy("slot"))
+    gaps = (filled.withColumn("next", after)
+            .select("series_id", (F.col("slot") + quarter).alias("first"), F.coalesce("next", end).alias("next"),
+                    F.col("next").isNull().alias("ongoing"))
+            .where("first < next"))
+    skipped = F.filter(_skipped_hours(F.sequence(F.year("first"), F.year("next"))),
+                       lambda s: (s >= F.col("first")) & (s < F.col("next")))
+    # An outage neither starts nor ends in a skipped hour.
+    first = F.when(F.exists("skipped", lambda s: s == F.col("first")), F.col("first") + hour).otherwise(F.col("first"))
+    last = F.when(F.exists("skipped", lambda s: s + hour == F.col("next")), F.col("next") - hour).otherwise(F.col("next"))
+    slots = F.timestamp_diff("MINUTE", F.col("first"), F.col("next")) / 15 - 4 * F.size("skipped")
+    found = (gaps.withColumn("skipped", skipped).where(slots > 0)
+             .select("series_id", first.alias("first_slot"), (last - quarter).alias("last_slot"),
+                     slots.cast("long").alias("n_slots"), "ongoing"))
+    days = found.select("series_id", "first_slot", F.explode(F.sequence(
+        F.to_date("first_slot"), F.to_date("last_slot"))).alias("ds"))
+    lost = (days.join(daily.select("series_id", "ds"), ["series_id", "ds"], "left_anti")
+            .groupBy("series_id", "first_slot").agg(F.count(F.lit(1)).alias("days_lost")))
+    return (found.join(lost, ["series_id", "first_slot"], "left")
+            .withColumn("days_lost", F.coalesce("days_lost", F.lit(0)).cast("long")))

@@ -230,3 +230,26 @@ def overlay_vintage(observed: DataFrame, vintage: DataFrame, cutoff) -> DataFram
     return j.select("area", "ds", *[
         F.when(after, F.coalesce(F.col(f"_v_{c}"), F.col(c))).otherwise(F.col(c)).alias(c)
         for c in TEMPS], F.when(used, F.lit("vintage")).otherwise(F.lit("observed")).alias("source"))
+
+
+def conformal_interval(vintages: DataFrame, actuals: DataFrame, share: tuple[int, int] = (4, 5)) -> DataFrame:
+    """An interval around every forecast, as wide as earlier errors at the same lead time ask for.
+
+    The errors of a series and profile that were known before the run are ranked; with n of them,
+    the one at place ``share`` * (n + 1), rounded up, is the width. Too few errors give none. A
+    series has one error per run and lead time, so each list is as short as its history of runs.
+    """
+    per_lead = [*SERIES_MODEL, "lead"]
+    error = F.struct(F.abs(F.col("y") - F.col("yhat")).alias("error"), "run_date", "ds")
+    errors = (vintages.join(actuals.select("series_id", "ds", "y"), ["series_id", "ds"])
+              .where(F.col("y").isNotNull() & F.col("yhat").isNotNull())
+              .groupBy(*per_lead).agg(F.sort_array(F.collect_list(error)).alias("errors")))
+    known = F.filter(F.coalesce("errors", F.array()), lambda e: (e["run_date"] < F.col("run_date"))
+                     & (e["ds"] < F.col("run_date")))
+    part, whole = share
+    place = F.call_function("div", (F.size("known") + 1) * part + whole - 1, F.lit(whole)).cast("int")
+    width = F.get("known", place - 1)["error"]
+    return (vintages.join(errors, per_lead, "left").withColumn("known", known).withColumn("width", width)
+            .select(*RUN_KEY, "ds", "lead", "yhat", F.size("known").cast("long").alias("n_errors"),
+                    (F.col("yhat") - F.col("width")).alias("yhat_lower"),
+                    (F.col("yhat") + F.col("width")).alias("yhat_upper")))

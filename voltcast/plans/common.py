@@ -19,6 +19,8 @@ from voltcast.sources.tables import Tables
 # Default "today" of the feature and model jobs: the day after the stored history ends.
 MODEL_AS_OF = "2026-03-02"
 TRAIN_START = "2023-01-01"
+# Local hour at which scheduled runs start.
+REFRESH_HOUR = 10
 
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:

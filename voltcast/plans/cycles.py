@@ -1,208 +1,257 @@
-"""The two scheduled jobs: the retrain cycle and the forecast cycle.
-
-Retrain: backtest both profiles on the weeks before ``as_of`` with the weather known at
-the time, gate each against the absolute cap and the series' adaptive threshold, and
-promote only series whose profiles all pass. A promoted series is refitted on all its
-data with observed weather; the holdout model itself is never deployed.
-
-Forecast: refresh the daily store to yesterday, score the previous run, build the run's
-weather outlook, check the weather, build features, forecast with the stored production
-models (fitting only where one is missing), publish the dated forecast and
-only then retrain. Every table a cycle writes is a new snapshot or a replaced partition
-under one folder of the run, so a cycle that stops part way can simply be run again.
+"""The two scheduled jobs: the forecast cycle and the retrain cycle.
+
+Forecast: bring the daily store up to yesterday, score the previous run, build and log the run's
+weather outlook, check the weather, build features, forecast with the stored production models
+(fitting only series that lack one), publish the forecast, and only then retrain.
+
+Retrain: backtest both profiles on the weeks before ``as_of`` with the weather known at the time,
+gate each against the absolute cap and the series' adaptive threshold, and promote only
+series whose profiles all pass. A promoted series is refitted on all its data with observed
+weather; the holdout model itself is never deployed.
+
+Each cycle starts from the store, forecasts, scores, outlooks and models that the one before it
+left in the same folder, and commits its own all at once. One that stops half-way leaves
+nothing behind and can be run again, as can one that is done.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.functions.columns import as_date
-from voltcast.model.fit import fit_models, future_frame, predict
+from voltcast.functions.columns import ape, as_date
+from voltcast.model.compact import fit_stored, holdout_days
 from voltcast.operators import lifecycle as lc
 from voltcast.operators import metrics as mops
 from voltcast.operators import vintages as vops
+from voltcast.operators import weather as wops
 from voltcast.operators.features import append_future_rows, attach_covariates, build_feature_frame
 from voltcast.operators.features import training_rows as select_training_rows
-from voltcast.operators.weather import TEMPS, quality_report
-from voltcast.plans.backtesting import HOLDOUT_AS_OF, HOLDOUT_WEEKS, holdout_scores
+from voltcast.plans.backtesting import HOLDOUT_AS_OF, HOLDOUT_WEEKS
 from voltcast.plans.common import TRAIN_START, blended_weather, series_area, tables
-from voltcast.plans.ingest import merged_daily_store, refreshed_store
-from voltcast.plans.monitoring import latest_published, read_published, store_vintages
-from voltcast.plans.production import forecast_stored, stored_models
-from voltcast.plans.weather import OUTLOOK_COLUMNS, outlook_for_run
+from voltcast.plans.ingest import merge_months, merged_daily_store, new_days
+from voltcast.plans.monitoring import PUBLISHED
+from voltcast.plans.production import forecast_stored, next_versions, stored_models
+from voltcast.plans.weather import OUTLOOK_COLUMNS
 from voltcast.session import cut_lineage, new_run_path
-from voltcast.sources.store import path_exists, replace_partitions, write_snapshot
+from voltcast.sources import payloads as pl
+from voltcast.sources.versions import START, VersionedTables
 
 PROFILES = ("7j", "30j")
 FORECAST_AS_OF = "2026-07-30"
+_MODEL = ["series_id", "model"]
+
 
-_MODEL_COLUMNS = ["series_id", "model", "version", "train_start", "train_end", "n_train",
-                  "y_scale", "cp_t", "scaling", "status", "n_obs", "terms", "coef", "sigma",
-                  "converged"]
+@dataclass
+class CycleInputs:
+    """Tables that no cycle changes, with what all cycles derive from them alike."""
 
+    tables: object
+    areas: DataFrame
+    weather: DataFrame
+    climatology: DataFrame
 
-def _local_root(spark: SparkSession, name: str, root: str | None) -> str:
-    return root or new_run_path(spark, name)
+    @classmethod
+    def of(cls, t) -> CycleInputs:
+        climatology = wops.area_climatology(t.station_weather, t.weather_stations)
+        return cls(t, *map(cut_lineage, (series_area(t), blended_weather(t), climatology)))
+
+
+def open_state(spark: SparkSession, t, root: str, as_of) -> VersionedTables:
+    """The tables as cycles before ``as_of`` left them; the first starts from the given tables.
+
+    Forecasts and log rows dated ``as_of`` or later are not taken over.
+    """
+    day = F.lit(as_date(as_of))
+    state = VersionedTables(spark, root, before=str(as_of))
+    if state.name is None:
+        stored = t.daily_load.select("series_id", "ds", "y", "total_gwh", F.date_format("ds", "yyyy-MM").alias("month"))
+        state.write_by("store", stored.repartition("month"), "month")
+        state.write("forecasts", vops.read_forecast_vintages(t.forecast_vintages).where(F.col("run_date") < day)
+                    .select(*PUBLISHED))
+        state.write("scores", t.score_log.where((F.col("validation_date") < day) & (F.col("run_date") < day)))
+        state.write("outlook", t.weather_outlook_log.where(F.col("run_date") < day).select(*OUTLOOK_COLUMNS))
+        state.write("registry", t.model_registry)
+        state.write("models", t.model_artifacts)
+        state.commit(START)
+    return state
 
 
-def retrain_gates(t, scores: DataFrame, k: float = lc.THRESHOLD_K,
+def retrain_gates(registry: DataFrame, score_log: DataFrame, scores: DataFrame, k: float = lc.THRESHOLD_K,
                   cap: float = lc.MAPE_CAP, min_n: int = lc.MIN_HISTORY) -> DataFrame:
-    """Gate rows of the new candidates: their holdout MAPE against cap and threshold.
+    """Gate rows of the new candidates: their holdout MAPE against cap and threshold."""
+    cands = next_versions(registry, scores).select(*_MODEL, "version", F.col("mape").alias("score"))
+    return lc.promotion_gate(cands, lc.adaptive_threshold(lc.recent_scores(score_log), k, min_n), cap, min_n)
 
-    A candidate's version is one above the highest registered version of its series
-    and profile (1 for a series not yet registered).
+
+def _retrain(spark: SparkSession, inputs: CycleInputs, state: VersionedTables, history: DataFrame, train: DataFrame,
+             as_of: dt.date, weeks: int, dry_run: bool) -> DataFrame:
+    """Backtest, gate, refit and promote; the new models and registry go into ``state``.
+
+    ``history`` holds the daily load with its area, ``train`` the training rows of all series on
+    observed weather. Returns one row per series and profile.
     """
-    nxt = (t.model_registry.groupBy("series_id", "model")
-           .agg((F.max("version") + 1).alias("_next")))
-    cands = (scores.join(nxt, ["series_id", "model"], "left")
-             .select("series_id", "model", F.coalesce("_next", F.lit(1)).cast("long")
-                     .alias("version"), F.col("mape").alias("score")))
-    thresholds = lc.adaptive_threshold(lc.recent_scores(t.score_log), k, min_n)
-    return lc.promotion_gate(cands, thresholds, cap, min_n)
-
-
-def refit_all_data(spark: SparkSession, t, series: DataFrame, as_of,
-                   profiles=PROFILES, train_start=TRAIN_START) -> DataFrame:
-    """Fit the given series on all their days before ``as_of``, on observed weather."""
-    history = merged_daily_store(t).join(series, "series_id", "left_semi")
-    frame = attach_covariates(history, blended_weather(t))
-    feats = build_feature_frame(frame, t.school_periods, profiles)
-    end = as_date(as_of) - dt.timedelta(days=1)
-    train = select_training_rows(feats, train_start, end).drop("area")
-    return fit_models(spark, train, profiles).withColumnRenamed("profile", "model")
+    registry = state.read("registry")
+    cutoff = as_of - dt.timedelta(weeks=weeks)
+    known = vops.vintage_as_of(state.read("outlook"), vops.cutoff_table(spark, [cutoff]))
+    frame = attach_covariates(history, vops.overlay_vintage(inputs.weather, known, cutoff))
+    features = build_feature_frame(frame, inputs.tables.school_periods, PROFILES)
+    days = cut_lineage(holdout_days(spark, features, cutoff, TRAIN_START))
+    weekly = mops.weekly_accuracy(days.where("y IS NOT NULL AND yhat IS NOT NULL"), cutoff, as_of, 5)
+    scores = cut_lineage(mops.holdout_summary(weekly, days.select(*_MODEL)))
+    gates = cut_lineage(retrain_gates(registry, state.read("scores"), scores))
+    decisions = lc.joint_decision(scores.select("series_id"), gates, dry_run)
+
+    passed = decisions.where("outcome = 'promoted'").select("series_id")
+    models = next_versions(registry, fit_stored(spark, train.join(passed, "series_id", "left_semi"),
+                                                (int(TRAIN_START[:4]), as_of.year + 1)))
+    columns = state.read("models").columns
+    state.write("models", models.select(*columns), str(as_of))
+    models = state.read("models", [str(as_of)]).select(*_MODEL, "version")
+    # Only a series whose profiles were all fitted changes its production version.
+    fitted = models.groupBy("series_id").count().where(F.col("count") == len(PROFILES)).select("series_id")
+    decisions = cut_lineage(
+        decisions.join(fitted.withColumn("_fitted", F.lit(True)), "series_id", "left")
+        .withColumn("outcome", F.when((F.col("outcome") == "promoted") & F.col("_fitted").isNull(), "refit_failed")
+                    .otherwise(F.col("outcome"))).drop("_fitted"))
+    tags = {"origin": "retrain", "holdout_weeks": str(weeks)}
+    registered = (gates.join(models, [*_MODEL, "version"], "left_semi").join(fitted, "series_id", "left_semi")
+                  .select(*_MODEL, "version", F.lit("None").alias("stage"),
+                          F.lit(as_of).cast("timestamp").alias("registered_at"), F.col("score").alias("holdout_mape"),
+                          F.array(*[F.struct(F.lit(k).alias("key"), F.lit(v).alias("value")) for k, v in tags.items()])
+                          .alias("tags")))
+    changed = cut_lineage(lc.promote_versions(registry.unionByName(registered), gates, decisions, as_of))
+    state.write("registry", changed.select(*registry.columns))
+    now = changed.where("changed AND stage = 'Production'").select(*_MODEL, F.col("stage").alias("_stage"))
+    return (scores.join(gates, _MODEL, "left").join(decisions, "series_id", "left").join(now, _MODEL, "left")
+            .select(*_MODEL, "mape", "mae", "n_weeks", "threshold", "n_ref", "passed", "reason", "outcome",
+                    F.when(F.col("_stage").isNotNull(), F.col("version")).alias("version"),
+                    F.coalesce("_stage", F.lit("unchanged")).alias("stage")))
 
 
 def retrain_cycle(spark: SparkSession, data_dir: str, as_of=HOLDOUT_AS_OF, dry_run: bool = False,
                   weeks: int = HOLDOUT_WEEKS, root: str | None = None) -> DataFrame:
     """Holdout-backtest, gate jointly, and on a pass refit on all data and promote.
 
-    Writes, below ``root``: the registry with the new versions as one snapshot (both
-    profiles of a series change together) and the refitted models' coefficients.
-    Returns one row per series and profile: holdout score, gate, joint outcome, and the
-    version and stage it ends with.
+    The registry and the refitted models, both profiles of a series together, are committed
+    below ``root``. Returns one row per series and profile: holdout score, gate, joint outcome,
+    and the version and stage it ends with.
     """
-    t = tables(spark, data_dir)
-    root = _local_root(spark, "retrain", root)
-    scores = cut_lineage(holdout_scores(spark, t, as_of, weeks))
-    gates = cut_lineage(retrain_gates(t, scores))
-    decisions = lc.joint_decision(scores.select("series_id"), gates, dry_run)
-    promoted = decisions.where(F.col("outcome") == "promoted").select("series_id")
-    models = refit_all_data(spark, t, promoted, as_of)
-    registered_at = F.lit(dt.datetime.combine(as_date(as_of), dt.time())).cast("timestamp")
-    new_versions = (gates.join(promoted, "series_id", "left_semi")
-                    .join(models.select("series_id", "model", "status"), ["series_id", "model"])
-                    .where(F.col("status") == "ok")
-                    .select("series_id", "model", "version", F.lit("None").alias("stage"),
-                            registered_at.alias("registered_at"),
-                            F.col("score").alias("holdout_mape"),
-                            F.array(F.struct(F.lit("origin").alias("key"),
-                                             F.lit("retrain").alias("value")),
-                                    F.struct(F.lit("holdout_weeks").alias("key"),
-                                             F.lit(str(weeks)).alias("value"))).alias("tags")))
-    registry = t.model_registry.unionByName(new_versions)
-    updated = lc.promote_versions(registry, gates, decisions, as_of)
-    reg_path = write_snapshot(updated, os.path.join(root, "registry"))
-    coef = models.join(gates.select("series_id", "model", "version"), ["series_id", "model"])
-    write_snapshot(coef.select(*_MODEL_COLUMNS), os.path.join(root, "models"))
-    final = (spark.read.parquet(reg_path).where(F.col("changed"))
-             .select("series_id", "model", F.col("version").alias("_v"),
-                     F.col("stage").alias("new_stage")))
-    return (scores.join(gates, ["series_id", "model"], "left")
-            .join(decisions, "series_id", "left")
-            .join(final.where(F.col("new_stage") == "Production"), ["series_id", "model"], "left")
-            .select("series_id", "model", "mape", "mae", "n_weeks", "threshold", "n_ref",
-                    "passed", "reason", "outcome",
-                    F.when(F.col("outcome") == "promoted", F.col("version")).alias("version"),
-                    F.coalesce("new_stage", F.lit("unchanged")).alias("stage")))
-
-
-def forecast_cycle(spark: SparkSession, data_dir: str, as_of=FORECAST_AS_OF,
-                   root: str | None = None, retrain: bool = True,
-                   profiles=PROFILES) -> DataFrame:
+    t, as_of = tables(spark, data_dir), as_date(as_of)
+    inputs = CycleInputs.of(t)
+    state = open_state(spark, t, root or new_run_path(spark, "retrain"), as_of)
+    history = cut_lineage(merged_daily_store(t).where(F.col("ds") < F.lit(as_of)))
+    features = build_feature_frame(attach_covariates(history, inputs.weather), t.school_periods, PROFILES)
+    train = select_training_rows(features, TRAIN_START, as_of)
+    state.write("retrained", _retrain(spark, inputs, state, history, train, as_of, weeks, dry_run), str(as_of))
+    state.commit(str(as_of))
+    return state.read("retrained", [str(as_of)])
+
+
+def _outlook(inputs: CycleInputs, as_of: dt.date) -> DataFrame:
+    payloads = inputs.tables.weather_payloads.where(F.col("run_date") == F.lit(as_of))
+    return wops.extend_outlook(pl.parse_weather_payloads(payloads), inputs.tables.weather_stations, inputs.climatology,
+                               as_of, failed=pl.weather_payload_failures(payloads)).select(*OUTLOOK_COLUMNS)
+
+
+def run_cycle(spark: SparkSession, inputs: CycleInputs, state: VersionedTables, as_of: dt.date,
+              retrain: bool = True) -> None:
+    """One scheduled run on ``state``. Its record, one row per series and profile, is in ``runs``."""
+    t, run = inputs.tables, str(as_of)
+    today = F.lit(as_of)
+    # The daily store up to yesterday.
+    days, _ = new_days(t, state.read("store"), as_of)
+    merge_months(state, "store", days.drop("status"))
+    store = cut_lineage(state.read("store").join(inputs.areas, "series_id", "left"))
+
+    # The previous run of each series and profile against the refreshed load.
+    forecasts = state.read("forecasts")
+    previous = cut_lineage(vops.rows_of_runs(forecasts, vops.latest_run(forecasts, as_of, strict=True))
+                           .join(store.select("series_id", "ds", "y"), ["series_id", "ds"], "left"))
+    scored = previous.groupBy(*_MODEL, F.col("run_date").alias("scored_run")).agg(
+        F.count("y").alias("n_scored"), F.avg(ape("y", "yhat")).alias("mape"))
+    logged = state.read("scores")
+    new_scores = lc.validate_runs(previous.where("y IS NOT NULL AND yhat IS NOT NULL"), as_of)
+    state.write("scores", lc.new_log_rows(logged, new_scores).select(*logged.columns), run)
+
+    # The weather: the run's outlook is logged, the observed weather checked before it is used.
+    state.write("outlook", _outlook(inputs, as_of), run)
+    outlook = state.read("outlook", [run])
+    covariates = cut_lineage(attach_covariates(store.where(F.col("ds") < today), inputs.weather))
+    issues = (wops.quality_report(covariates, wops.TEMPS, keys=("series_id",))
+              .groupBy("series_id").agg(F.count_if(~F.col("ok")).alias("n_weather_issues")))
+
+    # Stored production models serve; a series without a full set is fitted now.
+    features = cut_lineage(build_feature_frame(append_future_rows(covariates, outlook, as_of), t.school_periods, PROFILES))
+    train = select_training_rows(features, TRAIN_START, as_of - dt.timedelta(days=1))
+    ahead = features.where(F.col("ds") >= today).select("series_id").distinct()
+    stored = stored_models(state.read("registry"), state.read("models"))
+    lacking = train.join(ahead, "series_id", "left_semi").join(stored, "series_id", "left_anti")
+    fitted = fit_stored(spark, lacking, (int(TRAIN_START[:4]), as_of.year + 1)).withColumnRenamed("model", "profile")
+    models = cut_lineage(stored.withColumn("origin", F.lit("registry")).unionByName(
+        fitted.withColumns({"version": F.lit(None).cast("long"), "origin": F.lit("refit")})))
+    forecast = forecast_stored(features.join(ahead, "series_id", "left_semi"), models.drop("origin"), as_of)
+    state.write("forecasts", forecast.withColumnRenamed("profile", "model").withColumn("run_date", today)
+                .select(*PUBLISHED), run)
+
+    published = state.read("forecasts", [run]).groupBy(*_MODEL).agg(
+        F.count(F.lit(1)).alias("n_published"), F.min("ds").alias("first_day"), F.max("ds").alias("last_day"))
+    series = store.select("series_id").distinct().select(
+        "series_id", F.explode(F.array(*map(F.lit, PROFILES))).alias("model"))
+    origins = models.select("series_id", F.col("profile").alias("model"), "origin")
+    record = reduce(lambda rows, own: rows.join(own, _MODEL, "left"), (published, scored, origins), series)
+    record = record.join(issues, "series_id", "left").join(
+        ahead.withColumn("_ahead", F.lit(True)), "series_id", "left").select(
+        today.alias("run_date"), *_MODEL, F.coalesce("n_published", F.lit(0)).cast("long").alias("n_published"),
+        "first_day", "last_day", "scored_run", F.coalesce("n_scored", F.lit(0)).cast("long").alias("n_scored"), "mape",
+        (F.col("mape") > lc.MAPE_CAP).alias("alert"), F.when(F.col("n_published") > 0, F.col("origin")).alias("origin"),
+        F.when(F.col("n_published") > 0, F.lit(None)).when(F.col("_ahead"), "no model").otherwise("no outlook")
+        .alias("missing"), "n_weather_issues")
+    # Retraining comes last: this run's forecast has used the models that it started with.
+    if retrain:
+        history = store.where(F.col("ds") < today)
+        outcome = _retrain(spark, inputs, state, history, train, as_of, HOLDOUT_WEEKS, False)
+        record = record.join(outcome.select(*_MODEL, F.col("mape").alias("holdout_mape"),
+                                            F.col("outcome").alias("retrain_outcome")), _MODEL, "left")
+    else:
+        record = record.withColumns({"holdout_mape": F.lit(None).cast("double"),
+                                     "retrain_outcome": F.lit(None).cast("string")})
+    state.write("runs", record, run)
+    state.commit(run)
+
+
+def forecast_cycle(spark: SparkSession, data_dir: str, as_of=FORECAST_AS_OF, root: str | None = None,
+                   retrain: bool = True) -> DataFrame:
     """One scheduled run: refresh, validate, weather, features, forecast, publish, retrain.
 
-    Returns one row per series and profile with what the run did: the previous run's
-    score and alert, where the model came from, the published span and the retrain
-    outcome.
+    Returns its record: per series and profile the previous run's score, the published span,
+    where the model came from or why there is no forecast, and the retrain outcome.
+    """
+    t, as_of = tables(spark, data_dir), as_date(as_of)
+    state = open_state(spark, t, root or new_run_path(spark, "cycles"), as_of)
+    run_cycle(spark, CycleInputs.of(t), state, as_of, retrain)
+    return state.read("runs", [str(as_of)])
+
+
+def replay_cycles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every forecast cycle for which weather forecasts have landed, each on the state of the one before.
+
+    ``scored_run`` is the run that the cycle validated, with the number of its days that have a
+    load by then. ``origin`` tells stored models ('registry') from those fitted on the spot.
     """
-    as_of = as_date(as_of)
     t = tables(spark, data_dir)
-    root = _local_root(spark, "forecast_cycle", root)
-    # 1. Daily store up to yesterday.
-    store_path = write_snapshot(refreshed_store(t, as_of), os.path.join(root, "store"))
-    store = spark.read.parquet(store_path).join(series_area(t), "series_id", "left")
-    # 2. Score the previous run of each profile against the refreshed actuals.
-    #    Runs that earlier cycles published here count as well, before those of the tables.
-    dated_path = os.path.join(root, "published", "dated")
-    v = vops.read_forecast_vintages(t.forecast_vintages)
-    if path_exists(spark, dated_path):
-        own = cut_lineage(read_published(spark, dated_path))
-        v = v.join(own.select(*vops.RUN_KEY).distinct(), vops.RUN_KEY, "left_anti").unionByName(
-            own, allowMissingColumns=True)
-    prev = vops.latest_run(v, as_of, strict=True)
-    pairs = mops.forecast_pairs(vops.rows_of_runs(v, prev), store.select("series_id", "ds", "y"))
-    scores = lc.validate_runs(pairs, as_of)
-    log_path = os.path.join(root, "score_log")
-    # The logs of an earlier cycle in this root go on; only the first starts from the tables.
-    if not path_exists(spark, log_path):
-        t.score_log.write.parquet(log_path)
-    new_scores = lc.new_log_rows(spark.read.parquet(log_path), scores)
-    staged = new_run_path(spark, "score_rows")
-    new_scores.write.parquet(staged)
-    spark.read.parquet(staged).write.mode("append").parquet(log_path)
-    # 3. The run's weather outlook, logged under its run date.
-    outlook, run_date = outlook_for_run(t, as_of)
-    outlook_log = os.path.join(root, "outlook_log")
-    if not path_exists(spark, outlook_log):
-        t.weather_outlook_log.select(*OUTLOOK_COLUMNS).write.partitionBy("run_date") \
-            .parquet(outlook_log)
-    replace_partitions(outlook.select(*OUTLOOK_COLUMNS), outlook_log, ["run_date"])
-    log = spark.read.parquet(outlook_log).withColumn("run_date", F.col("run_date").cast("date"))
-    # 4. Features: history with observed weather, then the outlook's future days.
-    covars = cut_lineage(attach_covariates(store.where(F.col("ds") < as_of), blended_weather(t)))
-    write_snapshot(quality_report(covars, TEMPS, keys=("series_id",)),
-                   os.path.join(root, "covariate_quality"))
-    feats = build_feature_frame(append_future_rows(covars, log, as_of), t.school_periods,
-                                profiles)
-    # 5. Models: the stored production models; a series that lacks one is fitted now.
-    stored = cut_lineage(stored_models(t.model_registry, t.model_artifacts)
-                         .where(F.col("profile").isin(*profiles)))
-    served = stored.select("series_id", F.lit("registry").alias("_stored")).distinct()
-    origin = (lc.production_models(store.select("series_id"), t.model_registry, profiles)
-              .join(served, "series_id", "left")
-              .withColumn("origin", F.coalesce("_stored", F.lit("refit"))))
-    train = (select_training_rows(feats, TRAIN_START, as_of - dt.timedelta(days=1)).drop("area")
-             .join(served, "series_id", "left_anti"))
-    models = fit_models(spark, train, profiles)
-    frame = future_frame(train, models, feats, as_of)
-    with_outlook = feats.where(F.col("ds") >= as_of).select("series_id").distinct()
-    from_stored = forecast_stored(feats.join(with_outlook, "series_id", "left_semi"), stored, as_of)
-    forecast = ["series_id", "profile", "ds", "yhat", "yhat_lower", "yhat_upper"]
-    fc = (predict(spark, models, frame, profiles).select(*forecast)
-          .unionByName(from_stored.select(*forecast)).withColumnRenamed("profile", "model"))
-    # 6. Publish the first h days from as_of as the run's dated vintage.
-    dated = vops.publish_slice(fc.where(F.col("ds") >= as_of)
-                               .withColumn("run_date", F.lit(as_of))
-                               .withColumn("source_file", F.lit(None).cast("string")), as_of)
-    store_vintages(spark, dated, dated_path)
-    published = (latest_published(spark, dated_path).groupBy("series_id", "model")
-                 .agg(F.min("ds").alias("first_day"), F.max("ds").alias("last_day"),
-                      F.count(F.lit(1)).alias("n_published")))
-    out = (origin.join(published, ["series_id", "model"], "left")
-           .join(scores.select("series_id", "model", F.col("run_date").alias("validated_run"),
-                               F.col("mape").alias("validated_mape"), "alert"),
-                 ["series_id", "model"], "left")
-           .withColumn("run_date", F.lit(as_of)))
-    # 7. Retrain last, so this run's forecast used the models it started with.
-    if retrain:
-        rc = retrain_cycle(spark, data_dir, as_of, root=os.path.join(root, "retrain"))
-        out = out.join(rc.select("series_id", "model", F.col("outcome").alias("retrain_outcome"),
-                                 F.col("mape").alias("holdout_mape")),
-                       ["series_id", "model"], "left")
-    return out.select("series_id", "model", "run_date", "origin", "first_day", "last_day",
-                      "n_published", "validated_run", "validated_mape", "alert",
-                      *(["holdout_mape", "retrain_outcome"] if retrain else []))
+    runs = sorted(r.run_date for r in t.weather_payloads.select("run_date").distinct().collect())
+    root, inputs = root or new_run_path(spark, "cycles"), CycleInputs.of(t)
+    state = None
+    for as_of in runs:
+        state = open_state(spark, t, root, as_of)
+        run_cycle(spark, inputs, state, as_of)
+    columns = ["run_date", "series_id", "model", "n_published", "scored_run", "n_scored", "mape", "origin"]
+    if state is None:
+        return spark.createDataFrame([], "run_date DATE, series_id STRING, model STRING, n_published BIGINT, "
+                                         "scored_run DATE, n_scored BIGINT, mape DOUBLE, origin STRING")
+    return state.read("runs", [str(d) for d in runs]).select(*columns)

@@ -8,15 +8,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltcast.functions.columns import as_date, utc_offset
+from voltcast.functions.columns import as_date, instant_on, utc_offset
 from voltcast.operators.daily import fill_daily_gaps, upsert
 from voltcast.operators.readings import (combine_readings, daily_load_from_readings,
-                                         dedupe_readings, resample_daily, series_areas)
-from voltcast.plans.common import tables
+                                         dedupe_readings, outages, resample_daily, series_areas)
+from voltcast.plans.common import REFRESH_HOUR, tables
 from voltcast.session import cut_lineage, new_run_path
 from voltcast.sources import payloads as pl
 from voltcast.sources import reports
 from voltcast.sources.store import write_snapshot
+from voltcast.sources.versions import START, VersionedTables
 
 # Preference among sources when the same interval arrives more than once.
 SOURCE_PRIORITY = {"api": 3, "feed": 2, "report": 1}
@@ -123,10 +124,13 @@ def new_readings(t, wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows
             .select("series_id", "ds", "y", "day"))
 
 
-def refreshed_store(t, as_of) -> DataFrame:
-    as_of = as_date(as_of)
-    yesterday = as_of - dt.timedelta(days=1)
-    stored = t.daily_load.select("series_id", "ds", "y", "total_gwh")
+def new_days(t, stored: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """Days that bring ``stored`` up to the day before ``as_of``, and each series' last stored day.
+
+    ``status`` is 'stale' for days of a stored series: complete days from its last stored day on.
+    A series absent from the store is 'bootstrapped': all its days, gaps filled.
+    """
+    yesterday = as_date(as_of) - dt.timedelta(days=1)
     last = cut_lineage(stored.groupBy("series_id").agg(F.max("ds").alias("_last")))
     marks = F.broadcast(last) if last.count() <= MAX_BROADCAST_SERIES else last
 
@@ -137,19 +141,40 @@ def refreshed_store(t, as_of) -> DataFrame:
         return (readings.where(day <= F.lit(yesterday)).join(marks, "series_id", "left")
                 .where(behind).drop("_last"))
 
-    daily = cut_lineage(resample_daily(new_readings(t, not_stored), day="day").select(
-        "series_id", "ds", "y", "total_gwh"))
-    # Series absent from the store: bootstrap, with gaps between first and last day filled.
+    columns = ["series_id", "ds", "y", "total_gwh"]
+    daily = cut_lineage(resample_daily(new_readings(t, not_stored), day="day").select(*columns))
     boot = fill_daily_gaps(daily.join(last, "series_id", "left_anti")).select(
-        "series_id", "ds", "y", "total_gwh", F.lit("bootstrapped").alias("status"))
-    # Stored series behind yesterday: complete days from the last stored day on replace stored ones.
-    updates = daily.join(last, "series_id", "left_semi")
-    merged = upsert(stored.where(F.col("ds") <= yesterday), updates,
+        *columns, F.lit("bootstrapped").alias("status"))
+    known = daily.join(last, "series_id", "left_semi").withColumn("status", F.lit("stale"))
+    return known.unionByName(boot), last
+
+
+def refreshed_store(t, as_of) -> DataFrame:
+    yesterday = as_date(as_of) - dt.timedelta(days=1)
+    stored = t.daily_load.select("series_id", "ds", "y", "total_gwh")
+    days, last = new_days(t, stored, as_of)
+    merged = upsert(stored.where(F.col("ds") <= yesterday), days.where("status = 'stale'").drop("status"),
                     ["series_id", "ds"]).drop("origin")
     status = F.when(F.col("_last") >= yesterday, "fresh").otherwise("stale")
     kept = merged.join(last, "series_id").select("series_id", "ds", "y", "total_gwh",
                                                  status.alias("status"))
-    return kept.unionByName(boot)
+    return kept.unionByName(days.where("status = 'bootstrapped'"))
+
+
+def merge_months(store: VersionedTables, table: str, days: DataFrame) -> list[str]:
+    """Upsert ``days`` by series and day into a table kept by month; other months stay as they are.
+
+    ``days`` is read twice. Returns the months written. Writing the same days again gives the same table.
+    """
+    month = F.date_format("ds", "yyyy-MM")
+    days = days.withColumn("month", month)
+    touched = [r.month for r in days.select("month").distinct().collect()]
+    if not touched:
+        return []
+    before = store.read(table, touched)
+    if before is not None:
+        days = upsert(before.withColumn("month", month), days, ["series_id", "ds"]).drop("origin")
+    return store.write_by(table, days.repartition("month", "series_id"), "month")
 
 
 def refresh_daily_store(spark: SparkSession, data_dir: str, as_of="2026-08-02",
@@ -166,6 +191,69 @@ def refresh_daily_store(spark: SparkSession, data_dir: str, as_of="2026-08-02",
     return spark.read.parquet(write_snapshot(store, root))
 
 
+def run_days(first: dt.date, last: dt.date) -> list[dt.date]:
+    """Every Monday and Thursday in [first, last]."""
+    days = (first + dt.timedelta(days=i) for i in range((last - first).days + 1))
+    return [day for day in days if day.weekday() in (0, 3)]
+
+
+def replay_store_refresh(spark: SparkSession, data_dir: str, last_run="2026-07-30",
+                         root: str | None = None) -> DataFrame:
+    """What the store's twice-weekly refresh has missed or left outdated.
+
+    Every run writes the days from each series' last stored day through the day before, as far
+    as their readings have arrived by then; only the months of these days are rewritten. A run
+    that stopped half-way is repeated when the job is called again with the same ``root``.
+    ``stored_on`` is the last run that wrote a day, and ``y_now`` what all readings say today.
+    """
+    t, last_run = tables(spark, data_dir), as_date(last_run)
+    store = VersionedTables(spark, root or new_run_path(spark, "store_replay"))
+    if store.name is None:
+        days = t.daily_load.select("series_id", "ds", "y", F.lit(None).cast("date").alias("stored_on"),
+                                   F.date_format("ds", "yyyy-MM").alias("month"))
+        store.write_by("store", days.repartition("month"), "month")
+        store.commit(START)
+    span = t.load_readings.agg(F.min("ds")).first()[0]
+    stored = store.read("store")
+    marks = t.load_readings.groupBy("series_id").agg(F.min(F.to_date("ds")).alias("_first"))
+    if stored is not None:
+        marks = marks.join(stored.groupBy("series_id").agg(F.max("ds").alias("_last")), "series_id", "left")
+    else:
+        marks = marks.withColumn("_last", F.lit(None).cast("date"))
+    marks = cut_lineage(marks)
+    for run in run_days(span.date(), last_run) if span else []:
+        if str(run) <= store.name:
+            continue
+        # Where all series wait for recent days, only those are read.
+        start = marks.agg(F.min(F.coalesce("_last", "_first"))).first()[0]
+        day = F.to_date("ds")
+        known = (t.load_readings.where((F.col("ds") >= F.lit(start).cast("timestamp_ntz")) & (day < F.lit(run))
+                                       & (F.col("received_at") < instant_on(F.lit(run), REFRESH_HOUR)))
+                 .join(marks, "series_id").where(F.col("_last").isNull() | (day >= F.col("_last"))))
+        days = cut_lineage(daily_load_from_readings(known).select("series_id", "ds", "y", F.lit(run).alias("stored_on")))
+        merge_months(store, "store", days)
+        newest = days.groupBy("series_id").agg(F.max("ds").alias("_new"))
+        marks = cut_lineage(marks.join(newest, "series_id", "left").select(
+            "series_id", "_first", F.greatest("_last", "_new").alias("_last")))
+        store.commit(str(run))
+    now = daily_load_from_readings(t.load_readings).select("series_id", "ds", F.col("y").alias("y_now"))
+    written = (store.read("store") if store.parts.get("store") else t.daily_load.limit(0).withColumn(
+        "stored_on", F.lit(None).cast("date"))).where("stored_on IS NOT NULL")
+    return (written.select("series_id", "ds", "stored_on", F.col("y").alias("y_stored"))
+            .join(now, ["series_id", "ds"], "full")
+            .where(F.col("stored_on").isNotNull() | (F.col("ds") < F.lit(last_run)))
+            .select("series_id", "ds", "stored_on", "y_stored", "y_now"))
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of quarter hours without a reading, with the days that the daily store lost to it.
+
+    A series is watched from its first reading to the feed's last.
+    """
+    feed = tables(spark, data_dir).load_readings
+    return outages(dedupe_readings(feed), daily_load_from_readings(feed))
+
+
 def backfill_ranges(spark: SparkSession, data_dir: str, end="2026-08-01", start="2023-01-01",
                     chunk_days: int = 180) -> DataFrame:
     """Date chunks each stored series must fetch after its high-water mark, with local bounds."""

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.functions.columns import as_date
+from voltcast.functions.columns import ape, as_date, instant_on, round_half_even
 from voltcast.operators import lifecycle as lc
 from voltcast.operators import metrics as ops
 from voltcast.operators import vintages as vops
-from voltcast.operators.readings import series_areas
+from voltcast.operators.readings import daily_load_from_readings, series_areas
 from voltcast.operators.weather import weather_forecast_error
-from voltcast.plans.common import actuals, all_series, blended_weather, tables, vintages
+from voltcast.plans.common import REFRESH_HOUR, actuals, all_series, blended_weather, tables, vintages
 from voltcast.session import cut_lineage, new_run_path
+from voltcast.sources.forecasts import read_forecast_files, write_forecast_files
 from voltcast.sources.store import append_rows, path_exists, replace_partitions
 
 PUBLISHED = ["series_id", "model", "run_date", "ds", "yhat", "yhat_lower", "yhat_upper"]
@@ -193,3 +194,62 @@ def validate_previous_forecasts(spark: SparkSession, data_dir: str, as_of="2026-
     new_rows.write.parquet(staged)
     append_rows(spark.read.parquet(staged), log_path)
     return scores
+
+
+def conformal_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published forecast with an 80% interval drawn from earlier runs' errors."""
+    t = tables(spark, data_dir)
+    return vops.conformal_interval(vintages(t), actuals(t))
+
+
+def validation_history(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """The validation log as every past run would have written it, from the readings known by then.
+
+    ``mape_now`` scores the same days by all readings received since. The scores that the log
+    lacks are added to a copy of it in ``log_path``.
+    """
+    t = tables(spark, data_dir)
+    v = cut_lineage(vintages(t))
+    runs = v.select("run_date").distinct()
+    own = v.select(*vops.RUN_KEY).distinct()
+    # The newest earlier run of each series and profile, at every run date of the whole table.
+    due = (own.join(F.broadcast(runs.select(F.col("run_date").alias("validation_date"))),
+                    F.col("run_date") < F.col("validation_date"))
+           .groupBy(*vops.SERIES_MODEL, "validation_date").agg(F.max("run_date").alias("run_date")))
+    wanted = cut_lineage(due.join(v.where("yhat IS NOT NULL").select(*vops.RUN_KEY, "ds", "yhat"), vops.RUN_KEY)
+                         .where(F.col("ds") <= F.col("validation_date")))
+    # A day is computed once for each validation that needs it, from what had arrived.
+    days = wanted.select("series_id", F.col("ds").alias("day"), "validation_date").distinct()
+    known = (t.load_readings.withColumn("day", F.to_date("ds")).join(days, ["series_id", "day"])
+             .where(F.col("received_at") < instant_on("validation_date", REFRESH_HOUR))
+             .withColumn("series_id", F.struct("series_id", "validation_date")))
+    then = daily_load_from_readings(known).select("series_id.*", "ds", "y")
+    now = actuals(t).select("series_id", "ds", F.col("y").alias("y_now"))
+    pairs = wanted.join(then, ["series_id", "validation_date", "ds"]).join(now, ["series_id", "ds"], "left")
+    scores = pairs.groupBy("validation_date", "run_date", *vops.SERIES_MODEL).agg(
+        F.avg(ape("y", "yhat")).alias("raw"), F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("mae"),
+        F.count(F.lit(1)).alias("n_days"), F.avg(ape("y_now", "yhat")).alias("now")).select(
+        "validation_date", "run_date", *vops.SERIES_MODEL, round_half_even("raw", 3).alias("mape"),
+        round_half_even("mae", 1).alias("mae"), "n_days", (F.col("raw") > lc.MAPE_CAP).alias("alert"),
+        round_half_even("now", 3).alias("mape_now"))
+    scores = cut_lineage(scores)
+    logged = t.score_log
+    logged.unionByName(lc.new_log_rows(logged, scores).select(*logged.columns)).write.parquet(
+        log_path or new_run_path(spark, "score_log"))
+    return scores
+
+
+def forecast_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish all forecasts as dated and latest CSV files, and sum up what reading them gives back.
+
+    Lines that could not be read are written beside the files, to ``rejected``.
+    """
+    folder = folder or new_run_path(spark, "forecast_files")
+    write_forecast_files(vintages(tables(spark, data_dir)), folder)
+    rows, rejected = read_forecast_files(spark, folder)
+    rejected.write.parquet(f"{folder}/rejected")
+    missing = F.col("yhat").isNull() | F.col("yhat_lower").isNull() | F.col("yhat_upper").isNull()
+    return rows.groupBy("file_name", "model", "run_date").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("series_id").alias("n_series"),
+        F.min("ds").alias("first_day"), F.max("ds").alias("last_day"), F.count_if(missing).alias("n_null"),
+        F.sum("yhat").alias("yhat_sum"))
