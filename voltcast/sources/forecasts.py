@@ -14,7 +14,9 @@ LATEST = "latest"
 _NAMES = [c.split()[0] for c in COLUMNS.split(", ")]
 # Quotes are doubled, text keeps its spaces, and an empty text differs from a missing one.
 _FORMAT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-           "nullValue": "", "dateFormat": "yyyy-MM-dd"}
+           "dateFormat": "yyyy-MM-dd"}
+# The reader takes an unquoted empty field for this text, and then for a missing value.
+_MISSING = "\0"
 
 
 def write_forecast_files(vintages: DataFrame, folder: str) -> None:
@@ -34,7 +36,7 @@ def write_forecast_files(vintages: DataFrame, folder: str) -> None:
     rows = named(vintages, F.col("run_date").cast("string")).unionByName(named(newest, F.lit(LATEST)))
     staged = f"{folder}/_staged"
     rows.repartition("file").sortWithinPartitions("file", "series_id", "ds").write.partitionBy("file").options(
-        **_FORMAT, emptyValue='""').csv(staged)
+        **_FORMAT, emptyValue='""', nullValue="").csv(staged)
     fs, root = _fs(spark, staged)
     for part in fs.listStatus(root):
         name = part.getPath().getName()
@@ -53,7 +55,7 @@ def read_forecast_files(spark: SparkSession, path: str) -> tuple[DataFrame, Data
     """
     schema = f"{COLUMNS}, line STRING"
     if path_exists(spark, path):
-        rows = (spark.read.schema(schema).options(**_FORMAT, emptyValue="", columnNameOfCorruptRecord="line",
+        rows = (spark.read.schema(schema).options(**_FORMAT, emptyValue="", nullValue=_MISSING, columnNameOfCorruptRecord="line",
                                                   pathGlobFilter="forecast_*.csv").csv(path)
                 .withColumn("file_name", F.col("_metadata.file_name")))
     else:
