@@ -51,10 +51,11 @@ def degree_day_columns(p: str = "p") -> dict:
 
 
 def with_temp_lags(df: DataFrame, keys=("series_id",)) -> DataFrame:
-    """Add temp lagged by 1..4 rows per series (null where no such row)."""
+    """Add temp lagged by 1..4 rows per series; the row's own temp where there is no such row."""
     w = Window.partitionBy(*keys).orderBy("ds")
-    return df.withColumns({f"_temp_lag{i}": F.lag("temp", i).over(w)
-                           for i in range(1, MAX_LAG + 1)})
+    return df.withColumns({
+        f"_temp_lag{i}": F.when(F.row_number().over(w) > i, F.lag("temp", i).over(w)).otherwise(F.col("temp"))
+        for i in range(1, MAX_LAG + 1)})
 
 
 def _pick_lag(n_col) -> F.Column:
@@ -67,8 +68,7 @@ def _pick_lag(n_col) -> F.Column:
 def seasonal_lag_columns(p: str = "p") -> dict:
     """lag_hiver / lag_ete from the precomputed lags: the lagged temp (own temp when the
     lag row is missing) in the matching season, 0 otherwise."""
-    winter = F.coalesce(_pick_lag(F.col(f"{p}.lag_winter")), F.col("temp"))
-    summer = F.coalesce(_pick_lag(F.col(f"{p}.lag_summer")), F.col("temp"))
+    winter, summer = _pick_lag(F.col(f"{p}.lag_winter")), _pick_lag(F.col(f"{p}.lag_summer"))
     return {
         "lag_hiver": F.when(is_winter("ds"), winter).otherwise(F.lit(0.0)),
         "lag_ete": F.when(is_summer("ds"), summer).otherwise(F.lit(0.0)),
