@@ -22,13 +22,6 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def lit_date(d) -> Column:
-    """A DATE literal from a ``datetime.date`` or an ISO text."""
-    if isinstance(d, str):
-        d = dt.date.fromisoformat(d)
-    return F.lit(d)
-
-
 def as_date(d) -> dt.date:
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
 
@@ -38,10 +31,6 @@ def null_if_nan(c) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def abs_error(y, yhat) -> Column:
-    return F.abs(col(yhat) - col(y))
-
-
 def ape(y, yhat) -> Column:
     """Absolute percentage error in %, with the denominator floored at machine epsilon."""
     return 100.0 * F.abs(col(y) - col(yhat)) / F.greatest(F.abs(col(y)), F.lit(EPSILON))

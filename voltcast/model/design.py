@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from voltcast.functions.columns import round_half_even
 
 from voltcast.operators.calendar import HOLIDAY_NAMES, public_holidays
-from voltcast.profiles import ALL_REGRESSORS, Profile, resolve
+from voltcast.profiles import ALL_REGRESSORS, resolve
 
 KEYS = ["series_id", "profile"]
 # Changepoints: at most this many, placed in the first CHANGEPOINT_RANGE share of rows.
@@ -42,18 +42,6 @@ def profile_table(spark: SparkSession, profiles: Iterable, conditional_weekly: b
                                        "regressors ARRAY<STRING>, conditional_weekly BOOLEAN")
 
 
-def term_names(p: Profile, n_cp: int, conditional_weekly: bool = False) -> list[str]:
-    names = ["k", "m"] + [f"delta_{i}" for i in range(1, n_cp + 1)]
-    names += [f"yearly_{f}{i}" for i in range(1, p.fourier_yearly + 1) for f in ("sin", "cos")]
-    weekly = [f"weekly_{f}{i}" for i in range(1, WEEKLY_ORDER + 1) for f in ("sin", "cos")]
-    if conditional_weekly:
-        names += [f"winter_{w}" for w in weekly] + [f"summer_{w}" for w in weekly]
-    else:
-        names += weekly
-    names += [f"holiday_{h}" for h in HOLIDAY_NAMES]
-    return names + list(p.regressors)
-
-
 def _fourier(d, period: float, order) -> F.Column:
     """[sin1, cos1, sin2, cos2, ...] of 2 pi i d / period for i = 1..order."""
     pairs = F.transform(F.sequence(F.lit(1), order), lambda i: F.array(

@@ -17,7 +17,3 @@ def reference_sql(name: str) -> str:
     """The SQL statement of a job's result, over views named after the tables."""
     with open(os.path.join(_SQL_DIR, f"{name}.sql")) as f:
         return f.read()
-
-
-def reference_sql_names() -> list[str]:
-    return sorted(n[:-4] for n in os.listdir(_SQL_DIR) if n.endswith(".sql"))

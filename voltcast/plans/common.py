@@ -27,14 +27,25 @@ def tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
-def actuals(t: Tables) -> DataFrame:
+def actuals(t: Tables, days: DataFrame | None = None) -> DataFrame:
     """Complete daily load from the meter feed, computed once per job.
 
+    With ``days`` (a table with ``ds``), only the part of the feed between its first and last day
+    is read.
+
     Jobs use the daily actuals in several branches with different filters, which keeps
     Spark from reusing one scan of the feed; the daily table is 1/96 of the feed, so it
     is materialised in the shared checkpoint folder and every branch reads that.
     """
-    return cut_lineage(daily_load_from_readings(t.load_readings))
+    readings = t.load_readings
+    if days is not None:
+        first, last = days.agg(F.min("ds"), F.max("ds")).first()
+        if first is None:
+            return daily_load_from_readings(readings.limit(0))
+        start, end = (dt.datetime.combine(d, dt.time()) for d in (first, last + dt.timedelta(days=1)))
+        readings = readings.where((F.col("ds") >= F.lit(start).cast("timestamp_ntz"))
+                                  & (F.col("ds") < F.lit(end).cast("timestamp_ntz")))
+    return cut_lineage(daily_load_from_readings(readings))
 
 
 def vintages(t: Tables) -> DataFrame:

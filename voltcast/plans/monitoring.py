@@ -118,7 +118,10 @@ def mature_run_context(spark: SparkSession, data_dir: str, as_of="2026-07-30", m
                        days: int = 14) -> DataFrame:
     """A run old enough to judge, beside the actuals before and during it."""
     t = tables(spark, data_dir)
-    return vops.mature_run_context(vintages(t), actuals(t), as_of, min_age, days)
+    v = vintages(t)
+    shown = vops.rows_of_runs(v, vops.mature_run(v, as_of, min_age)).select(
+        F.explode(F.array("ds", F.date_sub("ds", days))).alias("ds"))
+    return vops.mature_run_context(v, actuals(t, shown), as_of, min_age, days)
 
 
 def pending_series(spark: SparkSession, data_dir: str, run_date="2026-07-30") -> DataFrame:
@@ -158,13 +161,6 @@ def store_vintages(spark: SparkSession, rows: DataFrame, dated_path: str) -> Non
     replace_partitions(rows, dated_path, ["model", "run_date"])
 
 
-def latest_published(spark: SparkSession, dated_path: str) -> DataFrame:
-    """The 'latest' view: per series and model, the newest published run's rows."""
-    dated = read_published(spark, dated_path)
-    newest = dated.groupBy("series_id", "model").agg(F.max("run_date").alias("run_date"))
-    return dated.join(newest, ["series_id", "model", "run_date"], "left_semi").select(*PUBLISHED)
-
-
 def anchor_forecast(spark: SparkSession, data_dir: str, gain: float = 1.0) -> DataFrame:
     """Each run's first day corrected by the previous run's error on the day before."""
     t = tables(spark, data_dir)
@@ -181,8 +177,8 @@ def validate_previous_forecasts(spark: SparkSession, data_dir: str, as_of="2026-
     as_of = as_date(as_of)
     t = tables(spark, data_dir)
     v = vintages(t)
-    prev = vops.latest_run(v, as_of, strict=True)
-    pairs = ops.forecast_pairs(vops.rows_of_runs(v, prev), actuals(t))
+    previous = vops.rows_of_runs(v, vops.latest_run(v, as_of, strict=True))
+    pairs = ops.forecast_pairs(previous, actuals(t, previous))
     scores = lc.validate_runs(pairs, as_of)
     if log_path is None:
         log_path = new_run_path(spark, "score_log")

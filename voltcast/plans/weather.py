@@ -11,7 +11,8 @@ from voltcast.operators import weather as ops
 from voltcast.plans.common import blended_weather, tables
 from voltcast.session import new_run_path
 from voltcast.sources import payloads as pl
-from voltcast.sources.store import replace_partitions, write_snapshot
+from voltcast.sources.store import write_snapshot
+from voltcast.sources.versions import VersionedTables
 
 OUTLOOK_COLUMNS = ["run_date", "area", "ds", "temp", "temp_min", "temp_max", "source"]
 
@@ -97,21 +98,20 @@ def dropped_outlook_areas(spark: SparkSession, data_dir: str, run_date=None) ->
 
 def log_weather_outlook(spark: SparkSession, data_dir: str, run_date=None,
                         log_root: str | None = None) -> DataFrame:
-    """Record a run's outlook in the outlook log, replacing only that run's partition.
+    """Record a run's outlook in the outlook log, replacing whatever it held for that run.
 
-    ``log_root`` names the log partitioned by run_date; when absent, the stored log
-    table is first laid out as such a log in a fresh folder. Writing the same run twice
-    leaves the same log.
+    ``log_root`` names the log, kept as one part per run; a new one starts from the stored log
+    table. Writing the same run twice leaves the same log, and a run without rows an empty part.
     """
     t = tables(spark, data_dir)
     new_rows, run_date = outlook_for_run(t, run_date)
-    if log_root is None:
-        log_root = new_run_path(spark, "outlook_log")
-        t.weather_outlook_log.select(*OUTLOOK_COLUMNS).write.partitionBy("run_date") \
-            .parquet(log_root)
-    replace_partitions(new_rows.select(*OUTLOOK_COLUMNS), log_root, ["run_date"])
-    return spark.read.parquet(log_root).select(
-        F.col("run_date").cast("date").alias("run_date"), *OUTLOOK_COLUMNS[1:])
+    log = VersionedTables(spark, log_root or new_run_path(spark, "outlook_log"))
+    if log.name is None:
+        stored = t.weather_outlook_log.select(*OUTLOOK_COLUMNS, F.col("run_date").cast("string").alias("run"))
+        log.write_by("outlook", stored.repartition("run"), "run")
+    log.write("outlook", new_rows.select(*OUTLOOK_COLUMNS), str(run_date))
+    log.commit(max(str(run_date), log.name or ""))
+    return log.read("outlook").select(*OUTLOOK_COLUMNS)
 
 
 def seasonal_blend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,21 +35,6 @@ def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = No
     return path
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest complete snapshot below ``root``, or None."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return None
-    names = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("snapshot="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    st.getPath(), "_SUCCESS")):
-                names.append(st.getPath().toString())
-    return max(names) if names else None
-
-
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in ``df``; reruns are idempotent."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
