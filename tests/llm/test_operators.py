@@ -168,11 +168,13 @@ def test_decontamination_finds_edited_items_only(spark):
     edited = list(item)
     for at in random.sample(range(len(item)), len(item) // 12):
         edited[at] = "q"
-    texts = [item.upper(), f"{prose(50)}. {''.join(edited)}! {prose(50)}", prose(200), None, "", item[:90]]
+    texts = [item.upper(), f"{prose(50)}. {''.join(edited)}! {prose(50)}", prose(200), None, "", item[:90],
+             "This is TOO short.", "too shorter", f"{''.join(edited)} {item}"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, "too short"), (9, None)], "item_id long, text string")
     got = decontamination.find_contaminated(docs, items).collect()
-    assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 7), (1, 7)]
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 7), (1, 7), (6, 8), (8, 7)]
+    assert {r.doc_id: r.distance == 0 for r in got} == {0: True, 1: False, 6: True, 8: True}
     assert decontamination.find_contaminated(docs, empty(items)).count() == 0
 
 

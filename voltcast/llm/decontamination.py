@@ -26,7 +26,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from voltcast.llm.tables import read_text_table
 
 ERROR_RATE = 0.1
-# Shorter items can't be told from common phrases.
+# Shorter items could be edited into common phrases, so they must occur as they are.
 MIN_CHARS = 32
 # Characters of the test items that one pass over the documents looks for.
 PASS_CHARS = 4_000_000
@@ -92,31 +92,36 @@ class Matcher:
 
         self.automaton = ahocorasick.Automaton()
         for item, text in items:
-            for leaf in Part(item, 0, text, int(len(text) * error_rate), None).pieces():
+            budget = int(len(text) * error_rate) if len(text) >= MIN_CHARS else 0
+            for leaf in Part(item, 0, text, budget, None).pieces():
                 self.automaton.add_word(leaf.text, [*self.automaton.get(leaf.text, []), leaf])
         self.automaton.make_automaton()
 
     def find(self, text: str) -> dict[int, int]:
-        """Edits by item, for each item that the text holds."""
+        """Fewest edits by item, for each item that the text holds."""
         found: dict[int, int] = {}
-        failed: set[tuple[int, int]] = set()
+        measured: dict[tuple[int, int], int] = {}
         for end, leaves in self.automaton.iter(text):
             for leaf in leaves:
-                if leaf.item in found:
+                if found.get(leaf.item) == 0:
                     continue
                 origin = end + 1 - len(leaf.text) - leaf.start
+                if leaf.parent is None and len(leaf.text) < MIN_CHARS and (
+                        origin > 0 and text[origin - 1] != " " or text[end + 1:end + 2].strip()):
+                    continue
                 part, distance = leaf, 0
                 while part.parent is not None:
                     part = part.parent
-                    seen = id(part), origin
-                    at = origin + part.start
-                    distance = part.budget + 1 if seen in failed else part.distance(
-                        text[max(0, at - part.budget):at + len(part.text) + part.budget])
+                    place = id(part), origin
+                    if place not in measured:
+                        at = origin + part.start
+                        measured[place] = part.distance(
+                            text[max(0, at - part.budget):at + len(part.text) + part.budget])
+                    distance = measured[place]
                     if distance > part.budget:
-                        failed.add(seen)
                         break
                 else:
-                    found[leaf.item] = distance
+                    found[leaf.item] = min(distance, found.get(leaf.item, distance))
         return found
 
 
@@ -125,7 +130,8 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     """``key``, ``item_id`` and ``distance`` (edits) for each test item that a document holds.
 
     ``benchmark`` has ``item_id`` and ``text``. Its items go to the tasks in passes of bounded
-    size. Null texts, items without an id and items under ``MIN_CHARS`` characters match nothing.
+    size. Items under ``MIN_CHARS`` characters must occur unchanged, as whole words. Null texts and
+    items without an id or a letter match nothing. ``distance`` is that of the closest occurrence.
     """
     item_type = benchmark.schema["item_id"].dataType
     rows = sorted((r.item_id, normalise(r.text)) for r in
@@ -133,7 +139,7 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float =
                   .select("item_id", "text").distinct().toLocalIterator())
     passes, size = [[]], 0
     for item, words in rows:
-        if len(words) >= MIN_CHARS:
+        if words:
             if size > PASS_CHARS:
                 passes.append([])
                 size = 0

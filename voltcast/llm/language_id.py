@@ -18,9 +18,8 @@ from voltcast.llm.tables import read_text_table
 
 WINDOW = 64
 HIDDEN = 8
-# Bounds of the training sample.
+# Bounds of the training sample, for each language.
 TEXTS_PER_LANGUAGE = 600
-MAX_LANGUAGES = 100
 SAMPLE_CHARS = 400
 STEPS = 100
 BATCH = 256
@@ -180,11 +179,10 @@ def sample_texts(docs: DataFrame, key: str = "doc_id", per_language: int = TEXTS
     """About ``per_language`` labelled texts of each language, a passage of each.
 
     Rows are chosen by a hash of their key against the language's share, so the sample is
-    bounded, repeatable and needs no shuffle of texts. Only the ``MAX_LANGUAGES`` most
-    frequent languages are learned.
+    bounded, repeatable and needs no shuffle of texts. Every language is learned.
     """
     docs = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    counts = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = docs.groupBy("lang").count().orderBy("lang").collect()
     if not counts:
         return []
     draw = F.pmod(F.xxhash64(key), F.lit(1 << 40)) / F.lit(float(1 << 40))
