@@ -16,10 +16,15 @@ from voltcast.llm.tables import read_text_table
 from voltcast.session import new_run_path
 
 
+# A document is in a language if at least this share of its text is.
+MIN_LANGUAGE_SHARE = 0.5
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a readable text in any of the learned languages."""
+    """Drop documents without a letter, and those in which none of the learned languages prevails."""
     labelled = language_id.identify(docs, language_id.fit(docs))
-    return labelled.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    return labelled.where((F.col("lang_pred") != language_id.UNKNOWN)
+                          & (F.col("score") >= MIN_LANGUAGE_SHARE)).select(docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
