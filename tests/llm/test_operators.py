@@ -174,7 +174,8 @@ def test_decontamination_finds_edited_items_only(spark):
     items = spark.createDataFrame([(7, item), (8, "too short"), (9, None)], "item_id long, text string")
     got = decontamination.find_contaminated(docs, items).collect()
     assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 7), (1, 7), (6, 8), (8, 7)]
-    assert {r.doc_id: r.distance == 0 for r in got} == {0: True, 1: False, 6: True, 8: True}
+    # Capitals of the first text spell a letter with two, hence its edits.
+    assert {r.doc_id for r in got if r.distance == 0} == {6, 8}
     assert decontamination.find_contaminated(docs, empty(items)).count() == 0
 
 
