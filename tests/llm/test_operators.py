@@ -194,6 +194,53 @@ def test_recurring_lines_are_dropped(spark):
     assert line_templates.drop_recurring_lines(empty(docs)).count() == 0
 
 
+def lines_by_rule(texts: list[str | None], least: int = 5) -> list[set[int]]:
+    """Numbers of the boilerplate lines of each text, by the rule and without a tree of tables."""
+    def mask(words):
+        return tuple("<*>" if any(c in "0123456789" for c in w) else w for w in words)
+
+    lines = {t: {i: tuple(x.strip(" \t\r").split(" ")) for i, x in enumerate(t.split("\n")) if x.strip(" \t\r")}
+             for t in texts if t is not None}
+    leaf = {w: (len(w), mask(w[:3])) for own in lines.values() for w in own.values()}
+    counts = Counter((leaf[w], i, x) for own in lines.values() for w in set(own.values())
+                     for i, x in enumerate(mask(w)))
+    template = {}
+    for w in leaf:
+        fixed = tuple(x if x != "<*>" and counts[leaf[w], i, x] >= least else None for i, x in enumerate(mask(w)))
+        if sum(x is not None for x in fixed) >= 0.6 * len(w):
+            template[w] = leaf[w], fixed
+
+    def common(documents):
+        seen = Counter(x for t in documents for x in {template.get(w) for w in lines[t].values()} - {None})
+        return {x for x, n in seen.items() if n >= least}
+
+    recurring = common(lines)
+    own = [t for t in lines if sum(len(w) for w in lines[t].values() if template.get(w) in recurring)
+           <= 0.5 * (t.count(" ") + t.count("\n") + 1)]
+    boilerplate = common(own) & recurring
+    return [{i for i, w in lines.get(t, {}).items() if template.get(w) in boilerplate} for t in texts]
+
+
+def test_recurring_lines_match_the_rule(spark):
+    """Made-up pages: short notices, copies, versions of one page, notices alone, shared keys."""
+    article = [prose(12) for _ in range(6)]
+    notice, short = "Seen by {} readers since the first of May", "All rights reserved."
+    texts = [f"{prose(25)}\n{notice.format(i)}\n\n{prose(9)}\n {short}\r" for i in range(9)]
+    texts += ["\n".join([*article, short])] * 7
+    texts += ["\n".join([*article[:i], prose(13), *article[i + 1:], notice.format(i)]) for i in range(6)]
+    texts += [f"{notice.format(7)}\n{short}", short, "", None, "\n", "12", prose(3_000)]
+    rows = [(None if i % 5 == 0 else i // 2, t, i, "at", 1.5) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copy int, at string, `found.doc` double")
+    got = {r.copy: r for r in line_templates.drop_recurring_lines(docs).collect()}
+    gone = lines_by_rule(texts)
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        kept = text and "\n".join(x for n, x in enumerate(text.split("\n")) if n not in gone[i])
+        assert (got[i].text, got[i].n_dropped, got[i].at) == (kept, len(gone[i]), "at")
+    # Copies and versions lose the notices only.
+    assert got[9].text == "\n".join(article) and got[16].n_dropped == 1 and got[23].text == ""
+
+
 def test_shards_are_even_and_gapless(spark, docs):
     rows = docs.selectExpr("doc_id", "length(text) AS size", "spans", "xxhash64(text) AS group_hash")
     got = hilbert_shards.assign_shards(rows, 4, ["size", "spans"]).toPandas()
