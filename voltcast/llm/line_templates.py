@@ -45,7 +45,8 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
     head = F.array_join(_masked(F.split(F.substring_index("line", " ", LEADING_WORDS), " ")), " ")
     return (docs.where(F.col(text).isNotNull())
             .select(_copy(text).alias("copy"), _n_words(F.col(text)).alias("total"),
-                    F.posexplode(F.split(text, "\n")).alias("at", "line"))
+                    F.split(text, "\n").alias("lines"))
+            .select("copy", "total", F.posexplode("lines").alias("at", "line"))
             .withColumn("line", line).where("line <> ''")
             .withColumn("leaf", F.xxhash64(_n_words(F.col("line")), head)))
 
