@@ -54,3 +54,13 @@ def test_pages_without_an_article_keep_what_is_unique(spark, tmp_path):
     pages.write.parquet(str(tmp_path / "pages.parquet"))
     assert {(r.page_id, r.n_chars) for r in extract_pages(spark, str(tmp_path)).collect()} == {
         (i, len(t)) for i, t in want.items()}
+
+
+def test_texts_do_not_depend_on_how_many_pages_a_task_compares(spark):
+    twice = "A story that two of the many pages of this host tell"
+    own = {i: " ".join(f"{word}{i}" for word in "rain fell on the hills today".split()) for i in range(24)}
+    rows = [(i, f"http://a.example/{i}", page(f"{twice}</div><div>{text}" if i in (3, 17) else text))
+            for i, text in own.items()]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for words in (1_000_000, 90):
+        assert {r.page_id: r.text for r in extract_text(pages, array_words=words).collect()} == own

@@ -6,8 +6,8 @@ is told by comparing the pages of a host. All their text outside articles is put
 suffix array. Long strings of words that recur on distinct pages are boilerplate; blocks that
 they cover go, and unique blocks stay.
 
-A large host has several arrays, so that each fits into a task. Boilerplate is on so many pages
-that it recurs within each of them.
+A large host has several arrays, so that each fits into a task. Strings that are in more than one of
+them recur as well, so how a host's pages are dealt doesn't matter.
 """
 
 from __future__ import annotations
@@ -152,10 +152,11 @@ def page_blocks(html: str) -> list[tuple[str, int]]:
     return blocks
 
 
-def recurring_blocks(streams: list[list[str]], long: int = LONG) -> list[list[int]]:
+def recurring_blocks(streams: list[list[str]], long: int = LONG, elsewhere: Iterable[str] = ()) -> list[list[int]]:
     """Numbers of the blocks in each page's stream that strings shared with another page cover.
 
-    A string recurs if at least ``long`` words of it are also on another page.
+    A string recurs if at least ``long`` words of it are also on another page. ``elsewhere`` holds
+    strings of ``long`` words that are on pages outside ``streams``.
     """
     words = [[w for block in blocks for w in block.split(" ")] for blocks in streams]
     lengths = np.array([len(own) + 1 for own in words])
@@ -169,6 +170,11 @@ def recurring_blocks(streams: list[list[str]], long: int = LONG) -> list[list[in
     starts = np.flatnonzero(np.r_[True, np.diff(group) > 0])
     owner = page[order]
     shared = np.minimum.reduceat(owner, starts) != np.maximum.reduceat(owner, starts)
+    if elsewhere := frozenset(elsewhere):
+        every = [w for own in words for w in (*own, "\n")]
+        for nth in np.flatnonzero(~shared):
+            first = order[starts[nth]]
+            shared[nth] = " ".join(every[first:first + long]) in elsewhere
     at = order[np.repeat(shared, np.diff(np.r_[starts, len(order)]))]
     at = at[at + long < end[at]]
     change = np.zeros(len(s) + 1, np.int64)
@@ -199,13 +205,25 @@ def _streams(batches):
             ["page", "host", "stream", "open"])
 
 
-def _recurring(group: pd.DataFrame) -> pd.DataFrame:
+def _recurring(group: pd.DataFrame, elsewhere: pd.DataFrame) -> pd.DataFrame:
     group = group.sort_values("stream")
-    gone = recurring_blocks([stream.split("\n") for stream in group["stream"]])
+    gone = recurring_blocks([stream.split("\n") for stream in group["stream"]], LONG, elsewhere["string"])
     return pd.DataFrame({"own": group["own"], "gone": gone})[group["open"]]
 
 
-def extract_text(pages: DataFrame, url: str = "url", html: str = "html", into: str = "text") -> DataFrame:
+def _in_several_arrays(streams: DataFrame) -> DataFrame:
+    """``_host``, ``_array`` and ``string`` of each string of ``LONG`` words that several arrays of a host hold."""
+    words = F.split(F.translate("stream", "\n", " "), " ")
+    strings = F.transform(F.sequence(F.lit(1), F.size("_words") - LONG + 1),
+                          lambda i: F.array_join(F.slice("_words", i, LONG), " "))
+    return (streams.where("arrays > 1").select("host", "array", words.alias("_words")).where(F.size("_words") >= LONG)
+            .select("host", "array", F.explode(F.array_distinct(strings)).alias("string"))
+            .groupBy("host", "string").agg(F.collect_set("array").alias("_arrays")).where(F.size("_arrays") > 1)
+            .select(F.col("host").alias("_host"), F.explode("_arrays").alias("_array"), "string"))
+
+
+def extract_text(pages: DataFrame, url: str = "url", html: str = "html", into: str = "text",
+                 array_words: int = ARRAY_WORDS) -> DataFrame:
     """Add the main text of every page as ``into``; other columns stay, one of that name is replaced.
 
     A page with an article element gives its article. In any other page the text outside menus, forms
@@ -213,6 +231,7 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", into: s
     throughout count as one. Character references are decoded, white space in a block becomes one
     space, and blocks are joined by a space. A null page, or one without text, gives an empty
     text. Pages without a host are compared with each other. Repeated rows get the same text.
+    ``array_words`` bounds the words that a task compares at once; it doesn't change the texts.
     """
     pages = pages.drop(into) if into not in (url, html) else pages
     page = F.concat_ws("-", F.xxhash64(url, html), F.xxhash64(F.lit(1), html, url))
@@ -224,9 +243,10 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", into: s
         F.max("open").alias("open"), F.collect_set(F.when(F.col("open"), F.col("page"))).alias("pages"))
         .withColumn("own", own))
     words = F.length("stream") - F.length(F.translate("stream", " \n", "")) + 2
-    arrays = distinct.groupBy("host").agg(F.ceil(F.sum(words) / ARRAY_WORDS).alias("arrays"), F.max("open").alias("any"))
-    gone = (distinct.select("host", "stream", "open", "own").join(arrays.where("any"), "host")
-            .groupBy("host", F.pmod(F.xxhash64("stream"), "arrays").alias("array"))
+    arrays = distinct.groupBy("host").agg(F.ceil(F.sum(words) / array_words).alias("arrays"), F.max("open").alias("any"))
+    dealt = (distinct.select("host", "stream", "open", "own").join(arrays.where("any"), "host")
+             .withColumn("array", F.pmod(F.xxhash64("stream"), "arrays")))
+    gone = (dealt.groupBy("host", "array").cogroup(_in_several_arrays(dealt).groupBy("_host", "_array"))
             .applyInPandas(_recurring, "own string, gone array<int>"))
     gone = cut_lineage(distinct.where("open").select("own", F.explode("pages").alias("_page")).join(gone, "own")
                        .where(F.size("gone") > 0).select("_page", F.col("gone").alias("_gone")))
