@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same, data_dir
-from voltcast.plans import cycles
+from voltcast.plans import cycles, ingest
 from voltcast.plans.monitoring import publish_forecasts
 from voltcast.sources.tables import TABLES
 from voltcast.sources.versions import VersionedTables
@@ -82,7 +82,10 @@ def test_stopped_cycle_leaves_nothing_and_is_repeated(spark, small, monkeypatch)
     assert_same(again, whole.toPandas(), ["series_id", "model"])
 
 
-def test_replayed_cycles_build_on_each_other(spark, small, tmp_path):
+def test_replayed_cycles_build_on_each_other(spark, small, tmp_path, monkeypatch):
+    parsed = []
+    parse = ingest.reports.parse_load_reports
+    monkeypatch.setattr(ingest.reports, "parse_load_reports", lambda texts: parsed.append(1) or parse(texts))
     for name in TABLES:
         os.symlink(os.path.join(small, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     os.unlink(tmp_path / "weather_payloads.parquet")
@@ -90,6 +93,7 @@ def test_replayed_cycles_build_on_each_other(spark, small, tmp_path):
         "run_date IN (DATE '2026-07-23', DATE '2026-07-27')").write.parquet(str(tmp_path / "weather_payloads.parquet"))
     root = tempfile.mkdtemp(prefix="cycle-chain-")
     rows = cycles.replay_cycles(spark, str(tmp_path), root).collect()
+    assert len(parsed) == 1, "the readings serve all cycles"
     assert len({(r.run_date, r.series_id, r.model) for r in rows}) == len(rows)
     runs = {(str(r.run_date), r.series_id, r.model): r for r in rows}
     state = VersionedTables(spark, root)
