@@ -9,7 +9,9 @@ import pandas as pd
 import pytest
 
 from voltcast.model import backtest as bt
+from voltcast.model import design
 from voltcast.model.solver import _lasso, map_fit
+from voltcast.operators.calendar import HOLIDAY_NAMES
 
 
 def _kkt_gap(Q, c, lam, z):
@@ -47,6 +49,30 @@ def test_map_fit_recovers_planted_coefficients():
     assert abs(sigma - 0.01) < 2e-3
 
 
+@pytest.mark.parametrize("n", [4, 9, 19, 22])
+def test_map_fit_of_a_series_shorter_than_its_design(n):
+    rng = np.random.default_rng(n)
+    days, no_holidays = 20000 + np.arange(n), tuple(np.zeros(0) for _ in HOLIDAY_NAMES)
+    changes = design.changepoint_rows(n) / (n - 1)
+    X = design.matrix(days, rng.normal(size=(n, 7)), days[0], n - 1, changes, 11, False, no_holidays)
+    y = 0.8 + 0.1 * rng.normal(size=n)
+    l1 = np.zeros(X.shape[1])
+    l1[2:2 + len(changes)] = 5.0
+    prec = np.where(l1 > 0, 0.0, 0.01)
+    w, sigma, _, ok = map_fit(X, y, prec, l1)
+    assert ok
+    # No coefficients can do better at this noise than a fit whose slopes vanish.
+    slope = X.T @ (X @ w - y) / sigma ** 2 + prec * w
+    size = np.abs(X).T @ np.abs(y) / sigma ** 2
+    assert np.all(np.abs(slope) <= l1 + 1e-9 * size)
+    # Solving for the residuals gives a second value of the objective, without loss of digits.
+    plain = l1 == 0
+    left = y - X[:, ~plain] @ w[~plain]
+    residuals = sigma ** 2 * np.linalg.solve((X[:, plain] / prec[plain]) @ X[:, plain].T + sigma ** 2 * np.eye(n), left)
+    best = X[:, plain].T @ residuals / sigma ** 2 / prec[plain]
+    assert np.allclose(w[plain], best, rtol=1e-4, atol=1e-6)
+
+
 def _cutoffs_by_rule(days, initial, period, horizon):
     """The fold rule written out day by day, for comparison."""
     days = sorted(set(days))
