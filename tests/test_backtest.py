@@ -7,6 +7,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from voltcast.model import backtest as bt
 from voltcast.model import design
@@ -73,6 +74,20 @@ def test_map_fit_of_a_series_shorter_than_its_design(n):
     assert np.allclose(w[plain], best, rtol=1e-4, atol=1e-6)
 
 
+def test_design_built_in_a_task_is_that_of_the_columns(spark):
+    days = np.arange(19700, 19740)
+    # 0.1 has no exact mean, yet equal values have no deviation.
+    rows = pd.DataFrame({"series_id": "a", "profile": "7j", "day": days, "HDD": days % 7 + 0.5, "CDD": 0.1,
+                         "HDD_mean": days % 2 * 1.0, "CDD_mean": 0.0, "lag_hiver": days / 9, "lag_ete": 1.0, "pct_vac": 0.3})
+    df = spark.createDataFrame(rows).withColumn("ds", F.date_from_unix_date(F.col("day").cast("int")))
+    terms = {r.day: (r.yearly, r.weekly) for r in df.select(
+        "day", design.yearly_terms(F.lit(11)).alias("yearly"), design.weekly_terms().alias("weekly")).collect()}
+    assert np.allclose(design.fourier(days, design.YEAR_DAYS, 11), [terms[d][0] for d in days], atol=1e-11)
+    assert np.allclose(design.fourier(days, 7.0, design.WEEKLY_ORDER), [terms[d][1] for d in days], atol=1e-11)
+    scales = {r.regressor: (r.mu, r.sd) for r in design.regressor_scaling(df).collect()}
+    assert {name: pytest.approx(design.scaling(rows[name].to_numpy(float))) for name in scales} == scales
+
+
 def _cutoffs_by_rule(days, initial, period, horizon):
     """The fold rule written out day by day, for comparison."""
     days = sorted(set(days))
