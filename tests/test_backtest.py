@@ -88,6 +88,15 @@ def test_design_built_in_a_task_is_that_of_the_columns(spark):
     assert {name: pytest.approx(design.scaling(rows[name].to_numpy(float))) for name in scales} == scales
 
 
+def test_weekly_terms_split_by_season():
+    days = (pd.to_datetime(["2025-04-30", "2025-05-01", "2025-09-30", "2025-10-01"]) - pd.Timestamp(0)).days.to_numpy()
+    none = np.zeros((len(days), 0))
+    whole, split = (design.matrix(days, none, days[0], 154, np.zeros(0), 0, apart, ()) for apart in (False, True))
+    winter, summer, n = [0, 3], [1, 2], 2 * design.WEEKLY_ORDER
+    assert (split[winter, 2:2 + n] == whole[winter, 2:]).all() and not split[winter, 2 + n:].any()
+    assert (split[summer, 2 + n:] == whole[summer, 2:]).all() and not split[summer, 2:2 + n].any()
+
+
 def _cutoffs_by_rule(days, initial, period, horizon):
     """The fold rule written out day by day, for comparison."""
     days = sorted(set(days))
