@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from voltcast.operators.readings import days_of
 from voltcast.plans.ingest import merge_months
 from voltcast.sources.forecasts import read_forecast_files, write_forecast_files
 from voltcast.sources.versions import START, VersionedTables
@@ -55,3 +56,21 @@ def test_forecast_files_give_back_what_was_written(spark, tmp_path):
     one, _ = read_forecast_files(spark, f"{folder}/forecast_7j_latest.csv")
     assert one.count() == 3
     assert [t.count() for t in read_forecast_files(spark, str(tmp_path / "none"))] == [0, 0]
+
+
+def test_days_are_computed_from_one_shuffle_of_their_readings(spark, capsys):
+    noon, received = dt.datetime(2026, 6, 1, 12), dt.datetime(2026, 6, 2)
+    later = received + dt.timedelta(days=1)
+    schema = "series_id STRING, area STRING, ds TIMESTAMP_NTZ, y DOUBLE, received_at TIMESTAMP"
+    # Made-up readings: a day with a correction, one that a correction leaves incomplete, and one that isn't asked for.
+    rows = [("S1", "A", noon, 1.0, received), ("S1", "B", noon, 3.0, later),
+            ("S1", "A", noon + dt.timedelta(hours=1), 5.0, received),
+            ("S2", "A", noon, 1.0, received), ("S2", "A", noon, None, later), ("S3", "A", noon, 1.0, received)]
+    keys = spark.createDataFrame([("S1", noon.date()), ("S2", noon.date())], "series_id STRING, day DATE")
+    days = days_of(spark.createDataFrame(rows, schema), keys, min_count=1)
+    days.explain()
+    plan = capsys.readouterr().out
+    found = {r.series_id: (r.y, r.total_gwh, r.n_readings, r.newest.area) for r in days.collect()}
+    assert found == {"S1": (4.0, 0.002, 2, "B"), "S2": (None, None, None, "A")}
+    # One for the readings, one for the keys.
+    assert plan.count("Exchange hashpartitioning(") == 2
