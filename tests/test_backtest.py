@@ -190,3 +190,9 @@ def test_cv_folds_on_small_series(spark):
                      sum(c < d <= c + 30 for d in days)))
     assert got == want
     assert all(r.series_id == "A" for r in bt.cv_folds(train).collect())
+
+
+def test_holidays_are_looked_up_for_any_day():
+    holidays = (np.array([5, 400, 40_000]), np.array([400]))
+    days = np.array([-3, 4, 5, 400, 39_999, 40_000, 90_000])
+    assert design.holiday_columns(days, holidays).tolist() == [[0, 0], [0, 0], [1, 0], [1, 1], [0, 0], [1, 0], [0, 0]]

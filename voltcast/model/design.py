@@ -185,6 +185,13 @@ def holiday_days(first: int, last: int) -> tuple[np.ndarray, ...]:
     return tuple(np.array(sorted(r.day for r in found if r.holiday == name)) for name in HOLIDAY_NAMES)
 
 
+def holiday_columns(days: np.ndarray, holidays: tuple[np.ndarray, ...]) -> np.ndarray:
+    """A row per day that marks its public holidays."""
+    # Looked up in a table of days: sorting them for every holiday takes longer than the fit.
+    flags = [np.isin(days.astype(int), own.astype(int), kind="table") for own in holidays]
+    return np.array(flags, float).reshape(-1, len(days)).T
+
+
 def matrix(days: np.ndarray, regressors: np.ndarray, first: float, span: float, changes: np.ndarray, yearly_order: int,
            split_weekly: bool, holidays: tuple[np.ndarray, ...]) -> np.ndarray:
     """Design of one series, a row per day, from its scaled regressors.
@@ -199,7 +206,7 @@ def matrix(days: np.ndarray, regressors: np.ndarray, first: float, span: float,
         winter = np.isin(month, WINTER_MONTHS)[:, None]
         weekly = np.hstack([np.where(winter, weekly, 0.0), np.where(winter, 0.0, weekly)])
     return np.column_stack([t, np.ones(len(t)), np.maximum(t[:, None] - changes, 0.0), fourier(days, YEAR_DAYS, yearly_order),
-                            weekly, *[np.isin(days, own) for own in holidays], regressors])
+                            weekly, holiday_columns(days, holidays), regressors])
 
 
 def holiday_flags(spark: SparkSession) -> DataFrame:

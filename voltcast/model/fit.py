@@ -6,10 +6,11 @@ import datetime as dt
 from collections.abc import Iterable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from voltcast.functions.columns import as_date
 from voltcast.model import design
@@ -53,30 +54,45 @@ def _priors(n_changes: int, profile: Profile, split_weekly: bool) -> tuple[np.nd
     return precision, l1
 
 
-def _group_fitter(keys: list[str], profiles: dict[str, Profile], split_weekly: bool, holidays: tuple[np.ndarray, ...]):
-    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+def fields_of(fields: str) -> pa.Schema:
+    """Arrow types of the columns that ``fields`` declares."""
+    return to_arrow_schema(StructType.fromDDL(fields))
+
+
+def with_columns(row: pa.Table, values: dict, types: pa.Schema) -> pa.Table:
+    """A table of one row with a further column for each of ``types``; absent values are null."""
+    for field in types:
+        row = row.append_column(field, pa.array([values.get(field.name)], field.type))
+    return row
+
+
+def _group_fitter(keys: list[str], profiles: dict[str, Profile], split_weekly: bool, holidays: tuple[np.ndarray, ...],
+                  types: pa.Schema):
+    def fit_group(rows: pa.Table) -> pa.Table:
         # Sums depend on the order of rows in the last digits; a rerun must give the same model.
-        pdf = pdf.sort_values("day", kind="stable")
-        profile, n = profiles[pdf["profile"].iloc[0]], len(pdf)
-        days, y = pdf["day"].to_numpy(), pdf["y"].to_numpy(float)
+        order = np.argsort(rows["day"].to_numpy(), kind="stable")
+        profile, n = profiles[rows["profile"][0].as_py()], len(order)
+        days, y, *regressors = (rows[c].to_numpy()[order] for c in ("day", "y", *profile.regressors))
+        regressors = np.array(regressors, float).reshape(-1, n).T
         first, span = int(days[0]), int(days[-1] - days[0])
         changes = (days[design.changepoint_rows(n)] - first) / max(span, 1)
-        regressors = pdf[list(profile.regressors)].to_numpy(float)
         scaling = [design.scaling(column) for column in regressors.T]
         y_scale = float(np.abs(y).max()) or 1.0
-        out = {k: pdf[k].iloc[0] for k in keys} | {
+        out = {
             "train_start": _EPOCH + dt.timedelta(first), "train_end": _EPOCH + dt.timedelta(first + span), "n_train": n,
             "y_scale": y_scale, "cp_t": changes.tolist(),
             "scaling": [{"regressor": r, "mu": mu, "sd": sd} for r, (mu, sd) in zip(profile.regressors, scaling)],
             "n_obs": n, "terms": _terms(len(changes), profile, split_weekly), "horizon": profile.horizon,
             "conditional_weekly": split_weekly}
         if n < MIN_TRAIN_ROWS:
-            return pd.DataFrame([out | {"status": "too_short", "coef": None, "sigma": None, "iterations": 0,
-                                        "converged": False}])
-        mu, sd = np.array(scaling).reshape(-1, 2).T
-        X = design.matrix(days, (regressors - mu) / sd, first, span, changes, profile.fourier_yearly, split_weekly, holidays)
-        w, sigma, it, ok = map_fit(X, y / y_scale, *_priors(len(changes), profile, split_weekly))
-        return pd.DataFrame([out | {"status": "ok", "coef": w.tolist(), "sigma": sigma, "iterations": it, "converged": ok}])
+            out |= {"status": "too_short", "iterations": 0, "converged": False}
+        else:
+            mu, sd = np.array(scaling).reshape(-1, 2).T
+            X = design.matrix(days, (regressors - mu) / sd, first, span, changes, profile.fourier_yearly, split_weekly,
+                              holidays)
+            w, sigma, it, ok = map_fit(X, y / y_scale, *_priors(len(changes), profile, split_weekly))
+            out |= {"status": "ok", "coef": w.tolist(), "sigma": sigma, "iterations": it, "converged": bool(ok)}
+        return with_columns(rows.select(keys).slice(0, 1), out, types)
     return fit_group
 
 
@@ -98,8 +114,9 @@ def fit_models(spark: SparkSession, train: DataFrame, profiles: Iterable = ("7j"
     # Fits are CPU-bound while their input is small, so adaptive execution would pack
     # all keys into one task; an explicit partition count keeps them spread over the
     # cluster, and the grouping reuses this hash partitioning without a second shuffle.
-    fitted = rows.repartition(busy_partitions(spark), *keys).groupBy(*keys).applyInPandas(
-        _group_fitter(keys, own, conditional_weekly, design.holiday_days(*design.HOLIDAY_YEARS)),
+    fitted = rows.repartition(busy_partitions(spark), *keys).groupBy(*keys).applyInArrow(
+        _group_fitter(keys, own, conditional_weekly, design.holiday_days(*design.HOLIDAY_YEARS),
+                      fields_of(_FIT_FIELDS)),
         ", ".join(f"{k} {types[k]}" for k in keys) + ", " + _FIT_FIELDS)
     # Fitted models are read by several later steps (future dates, prediction, model
     # tables); they are materialised once so the fits never run twice.
