@@ -6,8 +6,10 @@ import datetime as dt
 
 import pytest
 
+from tests.conftest import data_dir
 from voltcast.operators.readings import days_of
-from voltcast.plans.ingest import merge_months
+from voltcast.plans.common import tables
+from voltcast.plans.ingest import merge_months, merged_daily_store
 from voltcast.sources.forecasts import read_forecast_files, write_forecast_files
 from voltcast.sources.versions import START, VersionedTables
 
@@ -74,3 +76,9 @@ def test_days_are_computed_from_one_shuffle_of_their_readings(spark, capsys):
     assert found == {"S1": (4.0, 0.002, 2, "B"), "S2": (None, None, None, "A")}
     # One for the readings, one for the keys.
     assert plan.count("Exchange hashpartitioning(") == 2
+
+
+def test_the_merged_store_ranks_the_feed_only_once(spark, capsys):
+    merged_daily_store(tables(spark, data_dir("sf0.001"))).explain()
+    plan = capsys.readouterr().out
+    assert "daily_load.parquet" in plan and "load_readings.parquet" not in plan
