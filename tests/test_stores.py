@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+from types import SimpleNamespace
 
 import pytest
 
 from tests.conftest import data_dir
 from voltcast.operators.readings import days_of
 from voltcast.plans.common import tables
-from voltcast.plans.ingest import merge_months, merged_daily_store
+from voltcast.plans.ingest import merge_months, merged_daily_store, new_readings
+from voltcast.session import spread
 from voltcast.sources.forecasts import read_forecast_files, write_forecast_files
+from voltcast.sources.reports import parse_load_reports
 from voltcast.sources.versions import START, VersionedTables
 
 DAYS = "series_id STRING, ds DATE, y DOUBLE"
@@ -82,3 +86,33 @@ def test_the_merged_store_ranks_the_feed_only_once(spark, capsys):
     merged_daily_store(tables(spark, data_dir("sf0.001"))).explain()
     plan = capsys.readouterr().out
     assert "daily_load.parquet" in plan and "load_readings.parquet" not in plan
+
+
+def test_reports_are_dealt_out_before_they_are_parsed(spark, tmp_path):
+    spark.createDataFrame([("conso_a_202605.xls", b"")], "file_name STRING, content BINARY").write.parquet(str(tmp_path / "r"))
+    readings = parse_load_reports(spread(spark.read.parquet(str(tmp_path / "r"))))
+    plan = readings._jdf.queryExecution().optimizedPlan().toString()
+    before = plan[plan.index("Repartition"):]
+    assert "split" in plan and "split" not in before and "Filter" not in before
+
+
+def test_each_interval_takes_the_newest_reading_of_its_best_source(spark):
+    # Made-up readings of one day, by hour: feed versions in order of arrival, report, API.
+    cases = {1: ([1.0], 2.0, 3.0, 3.0), 2: ([1.0, 5.0, 4.0], 9.0, None, 4.0), 3: ([1.0, None], 2.0, None, 2.0),
+             4: ([1.0, None], None, None, None), 5: ([], 2.0, None, 2.0), 6: ([7.0], None, None, 7.0)}
+    day = dt.datetime(2026, 5, 4)
+    feed = [("a", "GA01", day.replace(hour=h), y, day + dt.timedelta(days=i))
+            for h, (versions, *_) in cases.items() for i, y in enumerate(versions)]
+    # Two versions that arrive together: the larger one counts, and a null loses.
+    feed += [("a", "GA01", day.replace(hour=7), y, day) for y in (None, 3.0, 8.0, 5.0)]
+    lines = [f"{h:02}:00\t0\t0\t{c[1]}" for h, c in cases.items() if c[1] is not None]
+    values = [{"start_date": f"2026-05-04T{h:02}:00:00+02:00", "value": c[2]} for h, c in cases.items() if c[2] is not None]
+    body = json.dumps({"short_term": [{"type": "REALISED", "values": values}]})
+    rows = new_readings(SimpleNamespace(
+        load_readings=spark.createDataFrame(
+            feed, "series_id STRING, area STRING, ds TIMESTAMP_NTZ, y DOUBLE, received_at TIMESTAMP"),
+        load_reports=spark.createDataFrame([("conso_a_202605.xls", "\r\n".join(["04/05/2026", *lines]).encode())],
+                                           "file_name STRING, content BINARY"),
+        load_payloads=spark.createDataFrame([(1, "a", body)], "payload_id BIGINT, series_id STRING, body STRING"))).collect()
+    expected = {h: c[3] for h, c in cases.items() if c[3] is not None} | {7: 8.0}
+    assert sorted((r.ds.hour, r.y) for r in rows) == sorted(expected.items())
